@@ -1,0 +1,44 @@
+"""A table kept as numbered versions in a folder.
+
+Each write goes to a fresh ``v<number>`` folder and is then committed by
+appending one row to ``_commits``. Readers take the highest committed
+version, so a job that dies mid-write leaves the previous version intact,
+and re-running a write of the same number replaces the unfinished attempt.
+This is how incremental jobs update a table they also read: Spark will not
+overwrite files that the same plan is reading.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _dir(self, version: int) -> str:
+        return f"{self.path}/v{version:09d}"
+
+    def latest(self, before: int | None = None) -> int | None:
+        """Highest committed version, optionally below ``before``."""
+        try:
+            commits = self.spark.read.parquet(f"{self.path}/_commits")
+        except AnalysisException:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        return commits.agg(F.max("version")).first()[0]
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        version = self.latest() if version is None else version
+        return None if version is None else self.spark.read.parquet(self._dir(version))
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(self._dir(version))
+        (self.spark.createDataFrame([(version,)], "version long")
+             .coalesce(1).write.mode("append").parquet(f"{self.path}/_commits"))
+        return self.spark.read.parquet(self._dir(version))
