@@ -30,6 +30,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str, fail_fast: bool =
             .option("nullValue", _NULL_MARKER)
             .option("multiLine", str(name in MULTILINE_TABLES).lower())
             .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
             .option("enforceSchema", "true")
             .csv(path))
@@ -42,5 +44,7 @@ def write_csv_table(df: DataFrame, path: str) -> None:
        .option("quote", '"')
        .option("escape", '"')
        .option("quoteAll", "false")
+       .option("ignoreLeadingWhiteSpace", "false")
+       .option("ignoreTrailingWhiteSpace", "false")
        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
        .csv(path))
