@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import BRAZIL_BOX, BoundingBox, delivered, haversine_km, in_bounds, late_label
-from .quantiles import approx_quantile_column, exact_quantiles
+from .quantiles import approx_quantile_column, grouped_exact_quantiles
 
 ROUTE_COLUMNS = ["order_id", "order_item_id", "order_purchase_timestamp", "order_estimated_delivery_date",
                  "order_delivered_customer_date", "order_status", "customer_zip_code_prefix",
@@ -129,33 +129,41 @@ def order_distance(routes: DataFrame) -> DataFrame:
                   .agg(F.avg("distance_km").alias("distance_km"), F.max(late_label()).alias("is_late")))
 
 
-SUMMARY_SCHEMA = ("stage string, count bigint, mean double, stddev double, min double, "
-                  "p25 double, p50 double, p75 double, max double")
+SUMMARY_COLUMNS = ["stage", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"]
+QUARTILES = [0.25, 0.5, 0.75]
 
 
-def _moments(df: DataFrame, column: str, stage: str, *extra) -> DataFrame:
-    d = F.col(column).cast("double")
-    return df.agg(F.lit(stage).alias("stage"), F.count(d).alias("count"), F.avg(d).alias("mean"),
-                  F.stddev_samp(d).alias("stddev"), F.min(d).alias("min"), F.max(d).alias("max"), *extra)
-
-
-def distance_summary(stages: dict[str, DataFrame], column: str = "distance_km", exact: bool = True) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max per stage.
+def distance_summary(stages: DataFrame, column: str = "distance_km", exact: bool = True) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max per ``stage``.
 
-    ``exact`` quartiles use the distributed bucket refinement; otherwise they
-    come from ``percentile_approx`` (rank error under n / 10,000).
+    ``stages`` holds a ``stage`` column and the values. The moments are one
+    grouped aggregation; ``exact`` quartiles come from the distributed bucket
+    refinement (all stages in the same passes), otherwise from
+    ``percentile_approx`` in that same aggregation (rank error under
+    n / 10,000). The result has one row per stage.
     """
-    parts = []
-    for stage, df in stages.items():
-        if exact:
-            q = exact_quantiles(df, column, [0.25, 0.5, 0.75])
-            m = _moments(df, column, stage).select(
-                "*", *[F.lit(x).cast("double").alias(n) for x, n in zip(q, ["p25", "p50", "p75"])])
-        else:
-            m = _moments(df, column, stage, approx_quantile_column(column, [0.25, 0.5, 0.75]).alias("q"))
-            m = m.select("*", *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])])
-        parts.append(m.select("stage", "count", "mean", "stddev", "min", "p25", "p50", "p75", "max"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    d = F.col(column).cast("double")
+    moments = [F.count(d).alias("count"), F.avg(d).alias("mean"), F.stddev_samp(d).alias("stddev"),
+               F.min(d).alias("min"), F.max(d).alias("max")]
+    if not exact:
+        agg = stages.groupBy("stage").agg(*moments, approx_quantile_column(column, QUARTILES).alias("q"))
+        return agg.select("stage", "count", "mean", "stddev", "min",
+                          *[F.col("q")[i].alias(n) for i, n in enumerate(["p25", "p50", "p75"])], "max")
+    rows = stages.groupBy("stage").agg(*moments).collect()  # one row per stage
+    quartiles = grouped_exact_quantiles(stages, "stage", column, QUARTILES,
+                                        stats={r["stage"]: (r["count"], r["min"], r["max"]) for r in rows})
+    spark = stages.sparkSession
+    data = [(r["stage"], r["count"], r["mean"], r["stddev"], r["min"], *quartiles[r["stage"]], r["max"])
+            for r in rows]
+    return spark.createDataFrame(data, "stage string, count bigint, mean double, stddev double, min double, "
+                                       "p25 double, p50 double, p75 double, max double")
+
+
+def raw_and_masked(routes: DataFrame, box: BoundingBox = BRAZIL_BOX) -> DataFrame:
+    """Each route's distance twice, as stage ``raw`` and stage ``masked``,
+    from a single scan of the routes."""
+    ok_c, ok_s = valid_ends(box)
+    d = F.col("distance_km")
+    pairs = F.array(F.struct(F.lit("raw").alias("stage"), d.alias("distance_km")),
+                    F.struct(F.lit("masked").alias("stage"), F.when(ok_c & ok_s, d).alias("distance_km")))
+    return routes.select(F.explode(pairs).alias("_p")).select("_p.stage", "_p.distance_km")

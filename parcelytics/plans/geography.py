@@ -73,10 +73,12 @@ def order_distance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, root: str, exact: bool) -> DataFrame:
-    routes = materialize(routes_with_distance(RawTables(spark, root)).select(
-        "customer_lat", "customer_lng", "seller_lat", "seller_lng", "distance_km"),
-        output_dir(spark, root, "route_distances"))
-    return G.distance_summary({"raw": routes, "masked": G.mask_invalid_distance(routes)}, exact=exact)
+    routes = routes_with_distance(RawTables(spark, root)).select(*G.COORD_COLUMNS, "distance_km")
+    if exact:  # several passes follow, so they read a written copy
+        stages = materialize(G.raw_and_masked(routes), output_dir(spark, root, "route_distance_stages"))
+    else:
+        stages = G.raw_and_masked(routes)
+    return G.distance_summary(stages, exact=exact)
 
 
 def distance_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +118,7 @@ def geo_quality_report_job(spark: SparkSession, root: str) -> GeoQualityReport:
         missing_delivery_dates=routes.where(F.col("order_delivered_customer_date").isNull())
                                      .select("order_id", "order_item_id", "order_purchase_timestamp",
                                              "order_estimated_delivery_date"),
-        distance_summary=G.distance_summary({"raw": routes, "masked": masked}),
+        distance_summary=G.distance_summary(G.raw_and_masked(routes)),
         longest_routes=G.longest_shipments(routes),
         invalid_counts=G.invalid_coord_counts(routes),
         orders_without_distance=per_order.where(F.col("distance_km").isNull()).count(),

@@ -63,7 +63,7 @@ def load_saved(spark: SparkSession, path: str) -> tuple[PipelineModel, float | N
     return model, fill
 
 
-def train_and_evaluate(spark: SparkSession, root: str, num_trees: int = 100, max_depth: int = 12,
+def train_and_evaluate(spark: SparkSession, root: str, num_trees: int = 100, max_depth: int = 10,
                        seed: int = 42, test_fraction: float = 0.2) -> ModelRun:
     """Split the feature orders, fit the weighted forest on the training
     rows, evaluate it on the hold-out and save it."""

@@ -3,6 +3,7 @@ turns them into clean tables plus a quarantine of violating rows."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,39 +90,69 @@ def _stage(spec: TableSpec, raw: DataFrame, loaded: dict[str, DataFrame]) -> Dat
     return rows.select(*cols, "_reason")
 
 
+def load_levels(specs=LOAD_ORDER) -> list[list[TableSpec]]:
+    """Tables grouped so that every table's parents sit in earlier groups."""
+    placed: dict[str, int] = {}
+    for spec in specs:
+        parents = [fk.parent for fk in spec.foreign_keys if fk.parent != spec.name]
+        placed[spec.name] = 1 + max((placed[p] for p in parents), default=-1)
+    levels = [[] for _ in range(max(placed.values()) + 1)]
+    for spec in specs:
+        levels[placed[spec.name]].append(spec)
+    return levels
+
+
 def constrained_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load the nine raw tables under the schema's constraints.
 
     Parents load first, so children are checked against what was actually
-    loaded. Each table is classified once and the result written to the
-    shared folder; clean rows, quarantined rows (with table name, reason and
-    the row as JSON) and the counts are all read from that one copy.
+    loaded; tables of the same level (no key between them) load as
+    concurrent Spark jobs. Each table is classified once and written once to
+    ``<target>/tables/<table>``, partitioned by ``outcome``: the
+    ``outcome=loaded`` partition is the clean table and ``outcome=quarantined``
+    holds the violating rows with their ``reason``. Returns one row per table
+    with its raw, loaded, quarantined and collapsed row counts.
     """
     t = RawTables(spark, root)
     target = target or output_dir(spark, root, "constrained_load")
     loaded: dict[str, DataFrame] = {}
-    summary = []
-    for spec in LOAD_ORDER:
+    summary: dict[str, DataFrame] = {}
+
+    def load(spec: TableSpec) -> tuple[str, DataFrame, DataFrame]:
         raw = t[spec.name]
-        staged = materialize(_stage(spec, raw, loaded), f"{target}/staged/{spec.name}")
-        clean = staged.where(F.col("_reason").isNull()).drop("_reason")
-        clean.write.mode("overwrite").parquet(f"{target}/loaded/{spec.name}")
-        loaded[spec.name] = spark.read.parquet(f"{target}/loaded/{spec.name}")
-        (staged.where(F.col("_reason").isNotNull())
-               .select(F.lit(spec.name).alias("table_name"), F.col("_reason").alias("reason"),
-                       F.to_json(F.struct(*spec.column_names)).alias("row_json"))
-               .write.mode("overwrite").parquet(f"{target}/quarantine/{spec.name}"))
-        counts = staged.agg(F.count_if(F.col("_reason").isNull()).alias("rows_loaded"),
-                            F.count_if(F.col("_reason").isNotNull()).alias("rows_quarantined"),
-                            F.count(F.lit(1)).alias("_staged"))
+        path = f"{target}/tables/{spec.name}"
+        staged = _stage(spec, raw, loaded)
+        (staged.withColumn("outcome", F.when(F.col("_reason").isNull(), F.lit("loaded"))
+                                       .otherwise(F.lit("quarantined")))
+               .withColumnRenamed("_reason", "reason")
+               .write.mode("overwrite").partitionBy("outcome").parquet(path))
+        written = spark.read.parquet(path)
         rows_in = F.lit(raw.count()).cast("long")
-        summary.append(counts.select(
-            F.lit(spec.name).alias("table_name"), rows_in.alias("rows_in"), "rows_loaded", "rows_quarantined",
-            (rows_in - F.col("_staged")).alias("rows_collapsed")))
-    out = reduce(lambda a, b: a.unionByName(b), summary)
+        counts = (written.agg(F.count_if(F.col("outcome") == "loaded").alias("rows_loaded"),
+                              F.count_if(F.col("outcome") == "quarantined").alias("rows_quarantined"),
+                              F.count(F.lit(1)).alias("_staged"))
+                  .select(F.lit(spec.name).alias("table_name"), rows_in.alias("rows_in"), "rows_loaded",
+                          "rows_quarantined", (rows_in - F.col("_staged")).alias("rows_collapsed")))
+        return spec.name, written.where(F.col("outcome") == "loaded").select(spec.column_names), counts
+
+    for level in load_levels():
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            for name, clean, counts in pool.map(load, level):
+                loaded[name], summary[name] = clean, counts
+    out = reduce(lambda a, b: a.unionByName(b), [summary[s.name] for s in LOAD_ORDER])
     return materialize(out, f"{target}/summary")
 
 
+def quarantined_rows(spark: SparkSession, target: str) -> DataFrame:
+    """Every quarantined row of a constrained load: table, reason and the row as JSON."""
+    parts = []
+    for spec in LOAD_ORDER:
+        rows = spark.read.parquet(f"{target}/tables/{spec.name}").where(F.col("outcome") == "quarantined")
+        parts.append(rows.select(F.lit(spec.name).alias("table_name"), "reason",
+                                 F.to_json(F.struct(*spec.column_names)).alias("row_json")))
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 # --- Reference SQL (DuckDB, raw tables registered as views by name) --------
 
 def _specs(names):
