@@ -29,7 +29,7 @@ def _test_quota(counts: dict[int, int], test_fraction: float) -> dict[int, int]:
 
 
 def stratified_split(df: DataFrame, label: str = "is_late", key: str = "order_id",
-                     test_fraction: float = 0.2, seed: int = 42, buckets: int = 256) -> DataFrame:
+                     test_fraction: float = 0.2, seed: int = 42, buckets: int = 4096) -> DataFrame:
     """Add ``split`` ('train' or 'test'): per class, the rows with the
     smallest seeded hash of ``key`` form the hold-out."""
     h = F.xxhash64(F.lit(seed), F.col(key))

@@ -67,8 +67,15 @@ def delivered_items(orders: DataFrame, customers: DataFrame, items: DataFrame, s
     """Delivered orders inner-joined to customers, unique items, sellers and,
     if given, products. With ``centroids`` both ends get coordinates.
 
+    Item rows meet sellers and products first; they are then hash-partitioned
+    by ``order_id`` once, and the de-duplication of exact repeats, the join
+    with the orders and any later roll-up per order all reuse that
+    partitioning (and its sort order), so the largest table is shuffled once
+    by order instead of before and after the dimension joins.
+
     ``statuses`` replaces the delivered filter with an exact status list (for
-    scoring orders that have not arrived yet)."""
+    scoring orders that have not arrived yet).
+    """
     wanted = delivered() if statuses is None else F.col("order_status").isin(list(statuses))
     o = orders.where(wanted).select(
         "order_id", "customer_id", "order_purchase_timestamp", "order_estimated_delivery_date",
@@ -77,11 +84,12 @@ def delivered_items(orders: DataFrame, customers: DataFrame, items: DataFrame, s
                      "customer_zip_code_prefix", "customer", centroids)
     s = _with_coords(sellers.select("seller_id", "seller_state", "seller_zip_code_prefix"),
                      "seller_zip_code_prefix", "seller", centroids)
-    i = unique_items(items).drop("shipping_limit_date")
-    out = i.join(o.join(c, "customer_id"), "order_id").join(s, "seller_id")
+    item_cols = items.columns
+    i = items.join(s, "seller_id")
     if products is not None:
-        out = out.join(products.select("product_id", *MEASURES), "product_id")
-    return out
+        i = i.join(products.select("product_id", *MEASURES), "product_id")
+    i = i.repartition("order_id").dropDuplicates(item_cols).drop("shipping_limit_date")
+    return i.join(o.join(c, "customer_id"), "order_id")
 
 
 def delivered_item_facts(orders, customers, items, sellers, products) -> DataFrame:
