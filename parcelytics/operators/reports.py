@@ -191,3 +191,42 @@ def table_shape(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def late_share_by_lane(routes: DataFrame) -> DataFrame:
+    """Delivered orders and late share per shipping lane (seller state to
+    customer state, trimmed and upper-cased; NULL is its own state).
+
+    An order counts once per lane however many items travel it. The route
+    rows arrive partitioned by ``order_id``, so the per-(lane, order) step
+    needs no shuffle and the per-lane step is combined map-side.
+    """
+    def norm(c):
+        return F.upper(F.trim(F.col(c)))
+    per_order = (routes.select("order_id", norm("seller_state").alias("seller_state"),
+                               norm("customer_state").alias("customer_state"), late_label().alias("_late"))
+                 .groupBy("seller_state", "customer_state", "order_id").agg(F.max("_late").alias("_late")))
+    return (per_order.groupBy("seller_state", "customer_state")
+                     .agg(F.count(F.lit(1)).alias("delivered_orders"),
+                          F.sum("_late").cast("long").alias("late_orders"))
+                     .withColumn("late_share", _share(F.col("late_orders"), F.col("delivered_orders"))))
+
+
+def delay_by_distance_band(order_distance: DataFrame, orders: DataFrame, band_km: int = 250) -> DataFrame:
+    """Late share and mean delay per band of shipping distance.
+
+    ``order_distance`` has one row per delivered order with its mean masked
+    route distance and late label; orders without a distance form the NULL
+    band. Both inputs are keyed by ``order_id``, so the join is one-to-one.
+    """
+    delay = with_delivery_delay(orders.select("order_id", "order_estimated_delivery_date",
+                                              "order_delivered_customer_date"))
+    band = (F.floor(F.col("distance_km") / F.lit(float(band_km))) * F.lit(band_km)).cast("int")
+    return (order_distance.join(delay.select("order_id", "delivery_delay_days"), "order_id")
+            .groupBy(band.alias("band_start_km"))
+            .agg(F.count(F.lit(1)).alias("delivered_orders"), F.sum("is_late").cast("long").alias("late_orders"),
+                 F.avg(F.col("delivery_delay_days").cast("double")).alias("avg_delay_days"))
+            .select("band_start_km", (F.col("band_start_km") + F.lit(band_km)).alias("band_end_km"),
+                    "delivered_orders", "late_orders",
+                    _share(F.col("late_orders"), F.col("delivered_orders")).alias("late_share"),
+                    "avg_delay_days"))

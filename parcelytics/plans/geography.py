@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import geo as G
+from ..operators import reports as R
 from ..operators.quality import null_profile
 from .common import RawTables, materialize, output_dir
 
@@ -125,6 +126,20 @@ def geo_quality_report_job(spark: SparkSession, root: str) -> GeoQualityReport:
     )
 
 
+def late_share_by_lane(spark: SparkSession, root: str) -> DataFrame:
+    """Late share per (seller state, customer state) lane of delivered orders."""
+    t = RawTables(spark, root)
+    routes = G.delivered_items(t["shop_orders"], t["customers"], t["order_items"], t["sellers"])
+    return R.late_share_by_lane(routes)
+
+
+def delay_by_distance_band(spark: SparkSession, root: str) -> DataFrame:
+    """Late share and mean delay per 250 km band of order distance."""
+    t = RawTables(spark, root)
+    per_order = G.order_distance(G.mask_invalid_distance(routes_with_distance(t)))
+    return R.delay_by_distance_band(per_order, t["shop_orders"])
+
+
 def geo_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Mean masked distance and late label per order with route rows."""
     return G.order_distance(G.mask_invalid_distance(routes_with_distance(RawTables(spark, root))))
@@ -222,3 +237,28 @@ def _summary_select(stage: str, source: str) -> str:
 
 DISTANCE_SUMMARY_SQL = (f"WITH {routes_cte()} {_summary_select('raw', 'dist')} "
                         f"UNION ALL {_summary_select('masked', 'masked')}")
+
+LATE_SHARE_BY_LANE_SQL = f"""WITH {routes_cte()},
+per_order AS (
+  SELECT upper(trim(seller_state)) AS seller_state, upper(trim(customer_state)) AS customer_state, order_id,
+         max(CAST(coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS INTEGER)) AS l
+  FROM routes GROUP BY 1, 2, 3)
+SELECT seller_state, customer_state, count(*) AS delivered_orders, CAST(sum(l) AS BIGINT) AS late_orders,
+       CAST(sum(l) AS DOUBLE) / count(*) AS late_share
+FROM per_order GROUP BY 1, 2"""
+
+DELAY_BY_DISTANCE_BAND_SQL = f"""WITH {routes_cte()},
+per_order AS (
+  SELECT order_id, avg(distance_km) AS distance_km,
+         max(CAST(coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS INTEGER))
+           AS is_late
+  FROM masked GROUP BY order_id),
+banded AS (
+  SELECT CAST(floor(p.distance_km / 250.0) * 250 AS INTEGER) AS band_start_km, p.is_late,
+         CAST(floor(date_diff('microsecond', o.order_estimated_delivery_date, o.order_delivered_customer_date)
+                    / 86400000000.0) AS INTEGER) AS delay
+  FROM per_order p JOIN shop_orders o ON p.order_id = o.order_id)
+SELECT band_start_km, band_start_km + 250 AS band_end_km, count(*) AS delivered_orders,
+       CAST(sum(is_late) AS BIGINT) AS late_orders, CAST(sum(is_late) AS DOUBLE) / count(*) AS late_share,
+       avg(CAST(delay AS DOUBLE)) AS avg_delay_days
+FROM banded GROUP BY band_start_km"""

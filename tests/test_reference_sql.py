@@ -45,6 +45,8 @@ PAIRS = [
     (geography.longest_shipments, geography.LONGEST_SHIPMENTS_SQL),
     (geography.order_distance, geography.ORDER_DISTANCE_SQL),
     (geography.distance_summary, geography.DISTANCE_SUMMARY_SQL),
+    (geography.late_share_by_lane, geography.LATE_SHARE_BY_LANE_SQL),
+    (geography.delay_by_distance_band, geography.DELAY_BY_DISTANCE_BAND_SQL),
     (features.delivered_item_facts, features.DELIVERED_ITEM_FACTS_SQL),
     (features.order_rollup, features.ORDER_ROLLUP_SQL),
     (features.same_state_flag, features.SAME_STATE_SQL),
