@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,12 +94,13 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
 def _saved_or_trained(spark: SparkSession, root: str) -> tuple[PipelineModel, float | None, DataFrame]:
     """The saved model with its split, training one if none is stored yet."""
     try:
-        model, fill = load_saved(spark, model_dir(spark, root))
+        spark.read.parquet(f"{model_dir(spark, root)}/fill_value").first()
         split = spark.read.parquet(output_dir(spark, root, "model_split"))
-        return model, fill, split
-    except Exception:  # nothing saved yet for these tables
+    except AnalysisException:
         run = train_and_evaluate(spark, root)
         return run.model, run.fill_value, run.split
+    model, fill = load_saved(spark, model_dir(spark, root))
+    return model, fill, split
 
 
 def train_late_classifier(spark: SparkSession, root: str) -> DataFrame:
