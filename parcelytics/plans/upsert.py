@@ -1,11 +1,14 @@
 """Keep orders_transformed current by merging new and changed orders and
 reviews into it, with the same result as a full rebuild.
 
-The store holds two versioned tables: the orders_transformed rows and the
-pool of reviews (one row per review id). A merge recomputes only the orders
-it touches -- orders in the batch, orders named by new reviews, and orders
-whose review lost its id to an earlier-created copy -- and keeps every other
-row as stored. Merging the same batch twice changes nothing.
+The store holds two month-partitioned tables: the orders_transformed rows
+(by purchase month) and the pool of reviews, one row per review id (by
+creation month). A merge recomputes only the orders it touches -- orders in
+the batch, orders named by new reviews, and orders whose review lost its id to
+an earlier-created copy -- and rewrites only the months those rows live in.
+
+A merge is idempotent: merging the same batch again, or replaying a batch
+after a failure part-way through, leaves the same table.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators import delivery as D
 from ..schemas import ORDER_COLUMNS, ORDER_REVIEWS, SHOP_ORDERS
-from ..sources.versioned import VersionedTable
+from ..sources.partitioned import PART, MonthPartitionedTable, month_key
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -25,49 +28,44 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
 class OrdersTransformedStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = VersionedTable(spark, f"{path.rstrip('/')}/orders_transformed")
-        self.reviews = VersionedTable(spark, f"{path.rstrip('/')}/review_pool")
+        schema = D.orders_transformed(_empty(spark, SHOP_ORDERS.schema), _empty(spark, ORDER_REVIEWS.schema)).schema
+        self.table = MonthPartitionedTable(spark, f"{path.rstrip('/')}/orders_transformed", schema)
+        self.pool = MonthPartitionedTable(spark, f"{path.rstrip('/')}/review_pool", ORDER_REVIEWS.schema)
 
-    def current(self) -> DataFrame | None:
+    def current(self) -> DataFrame:
         return self.table.read()
 
-    def _state(self, before: int | None):
-        version = self.table.latest(before)
-        if version is None:
-            table = _empty(self.spark, D.orders_transformed(_empty(self.spark, SHOP_ORDERS.schema),
-                                                            _empty(self.spark, ORDER_REVIEWS.schema)).schema)
-            return None, table, _empty(self.spark, ORDER_REVIEWS.schema)
-        return version, self.table.read(version), self.reviews.read(version)
-
-    def merge(self, orders: DataFrame, reviews: DataFrame, version: int | None = None) -> DataFrame:
+    def merge(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
         """Merge a batch of order rows (upserted by ``order_id``) and review
-        rows (added to the pool) and store the result as a new version.
-
-        ``version`` numbers the result; it defaults to one past the latest.
-        A streaming job passes its batch id, so a replayed batch rebuilds the
-        same version from the same predecessor.
-        """
-        prev, table, pool = self._state(version)
-        if version is None:
-            version = 0 if prev is None else prev + 1
+        rows (added to the pool) and return the updated table."""
         orders = orders.select(ORDER_COLUMNS)
         reviews = reviews.select(ORDER_REVIEWS.column_names)
 
+        # 1. the review pool: the batch's ids compete with their stored copies
         ids = reviews.select("review_id").distinct()
-        contested = pool.join(ids, "review_id", "left_semi")
-        new_pool = (pool.join(ids, "review_id", "left_anti")
-                        .unionByName(D.dedup_review_ids(contested.unionByName(reviews))))
-        touched = (orders.select("order_id")
-                   .unionByName(reviews.select("order_id"))
-                   .unionByName(contested.select("order_id"))
-                   .distinct())
-        kept_orders = (table.select(ORDER_COLUMNS).join(orders.select("order_id"), "order_id", "left_anti")
-                            .join(touched, "order_id", "left_semi"))
-        changed = kept_orders.unionByName(orders)
-        rebuilt = D.orders_transformed(changed, new_pool.join(touched, "order_id", "left_semi"))
-        merged = table.join(touched, "order_id", "left_anti").unionByName(rebuilt)
-        self.reviews.write(new_pool, version)
-        return self.table.write(merged, version)
+        contested = self.pool.snapshot(self.pool.stored().join(ids, "review_id", "left_semi"), "contested")
+        winners = D.dedup_review_ids(contested.drop(PART).unionByName(reviews)) \
+                   .withColumn(PART, month_key("review_creation_date"))
+        pool_months = contested.select(PART).unionByName(winners.select(PART))
+        self.pool.replace_partitions(self.pool.in_months(pool_months).join(ids, "review_id", "left_anti")
+                                     .unionByName(winners))
+
+        # 2. the orders to rebuild, and the months they live in
+        touched = (orders.select("order_id").unionByName(reviews.select("order_id"))
+                   .unionByName(contested.select("order_id")).distinct())
+        stored = self.table.stored()
+        kept = (stored.join(touched, "order_id", "left_semi").join(orders.select("order_id"), "order_id",
+                                                                   "left_anti")
+                      .select(ORDER_COLUMNS))
+        changed = kept.unionByName(orders)
+        pool_rows = self.pool.read().join(touched, "order_id", "left_semi")
+        rebuilt = D.orders_transformed(changed, pool_rows) \
+                   .withColumn(PART, month_key("order_purchase_timestamp"))
+        months = (stored.join(touched, "order_id", "left_semi").select(PART)
+                  .unionByName(rebuilt.select(PART)))
+        self.table.replace_partitions(self.table.in_months(months).join(touched, "order_id", "left_anti")
+                                      .unionByName(rebuilt))
+        return self.current()
 
     def build(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
         """Start a store from full tables (a merge into an empty store)."""

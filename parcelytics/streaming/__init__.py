@@ -2,8 +2,9 @@
 
 Each job reads its input as a stream, keeps its progress in a checkpoint
 folder so a restart resumes where it stopped, and writes through
-``foreachBatch`` into a versioned table numbered by batch id, which makes a
-replayed batch rewrite the same version instead of applying twice.
+``foreachBatch``: merges that are idempotent (a replayed batch leaves the
+same table) into month-partitioned tables, or a versioned table numbered by
+batch id for the small monthly result.
 """
 
 from .jobs import (

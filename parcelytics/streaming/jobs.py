@@ -17,6 +17,7 @@ from ..functions import delivered, late_label
 from ..operators.keep_one import nulls_last
 from ..plans.upsert import OrdersTransformedStore
 from ..schemas import ORDER_COLUMNS, ORDER_REVIEWS
+from ..sources.partitioned import PART, MonthPartitionedTable, month_key
 from ..sources.versioned import VersionedTable
 
 REVIEW_COLUMNS = ORDER_REVIEWS.column_names
@@ -58,10 +59,10 @@ def orders_transformed_stream(orders: DataFrame, reviews: DataFrame, store_path:
     store = OrdersTransformedStore(spark, store_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # a replayed batch merges again, which leaves the same table
         batch = batch.persist()
         store.merge(batch.where(F.col("_kind") == "order").select(ORDER_COLUMNS),
-                    batch.where(F.col("_kind") == "review").select(REVIEW_COLUMNS),
-                    version=batch_id)
+                    batch.where(F.col("_kind") == "review").select(REVIEW_COLUMNS))
         batch.unpersist()
 
     return _start(tagged_orders.unionByName(tagged_reviews), merge, checkpoint, "append", trigger)
@@ -80,13 +81,16 @@ def review_dedup_stream(reviews: DataFrame, table_path: str, checkpoint: str,
                           F.struct(*REVIEW_COLUMNS).alias("_row")))
     updates = reviews.groupBy("review_id").agg(best.alias("_best")).select(
         [F.col(f"_best._row.{c}").alias(c) for c in REVIEW_COLUMNS])
-    table = VersionedTable(reviews.sparkSession, table_path)
+    table = MonthPartitionedTable(reviews.sparkSession, table_path, ORDER_REVIEWS.schema)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(table.latest(before=batch_id)) if table.latest(before=batch_id) is not None else None
-        merged = batch if prev is None else prev.join(batch.select("review_id"), "review_id", "left_anti") \
-                                                .unionByName(batch)
-        table.write(merged, batch_id)
+        # The changed ids' old rows may sit in other months than their new
+        # best rows; both sets of months are rewritten, nothing else.
+        ids = batch.select("review_id")
+        old = table.snapshot(table.stored().join(ids, "review_id", "left_semi").select(PART), "old_months")
+        new = batch.withColumn(PART, month_key("review_creation_date"))
+        months = old.unionByName(new.select(PART))
+        table.replace_partitions(table.in_months(months).join(ids, "review_id", "left_anti").unionByName(new))
 
     return _start(updates, upsert, checkpoint, "update", trigger)
 
@@ -114,5 +118,10 @@ def late_share_by_month_stream(orders: DataFrame, table_path: str, checkpoint: s
 
 
 def read_result(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The latest committed result of a streaming job."""
+    """The latest committed result of the monthly late-share job."""
     return VersionedTable(spark, table_path).read()
+
+
+def read_reviews(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current result of the review de-duplication job."""
+    return MonthPartitionedTable(spark, table_path, ORDER_REVIEWS.schema).read()

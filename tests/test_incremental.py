@@ -12,7 +12,7 @@ from parcelytics.schemas import TABLES
 from parcelytics.sources import read_table
 from parcelytics.streaming import (late_share_by_month_stream, orders_transformed_stream, review_dedup_stream,
                                    run_to_completion)
-from parcelytics.streaming.jobs import read_result
+from parcelytics.streaming.jobs import read_result, read_reviews
 
 
 def same(a, b):
@@ -34,6 +34,8 @@ def test_upsert_equals_rebuild_and_is_idempotent(spark, raw):
     assert same(store.current(), full)
     store.merge(orders.where(~half), reviews)
     assert same(store.current(), full)
+    stored_months = {r.month_key for r in store.table.stored().select("month_key").distinct().collect()}
+    assert len(stored_months) > 1
 
 
 def _chunks(spark, df, key, folder, parts):
@@ -60,5 +62,5 @@ def test_streams_survive_restart(spark, raw):
         run_to_completion(late_share_by_month_stream(_stream(spark, "shop_orders", f"{base}/orders"),
                                                      f"{base}/month", f"{base}/month_ckpt"))
     assert same(OrdersTransformedStore(spark, f"{base}/ot").current(), D.orders_transformed(orders, reviews))
-    assert same(read_result(spark, f"{base}/dedup"), D.dedup_review_ids(reviews))
+    assert same(read_reviews(spark, f"{base}/dedup"), D.dedup_review_ids(reviews))
     assert same(read_result(spark, f"{base}/month"), R.late_share_by_month(orders))
