@@ -2,12 +2,12 @@
 expressions, so they stay inside whole-stage code generation."""
 
 from .columns import (
-    BRAZIL_BOX, EARTH_RADIUS_KM, DELIVERED, BoundingBox, delivered, haversine_km, in_bounds,
+    COUNTRY_BOX, EARTH_RADIUS_KM, DELIVERED, BoundingBox, delivered, haversine_km, in_bounds,
     late_flag, late_label, status_label, whole_days_between, weekday_monday0,
 )
 
 __all__ = [
-    "BRAZIL_BOX", "EARTH_RADIUS_KM", "DELIVERED", "BoundingBox", "delivered", "haversine_km",
+    "COUNTRY_BOX", "EARTH_RADIUS_KM", "DELIVERED", "BoundingBox", "delivered", "haversine_km",
     "in_bounds", "late_flag", "late_label", "status_label", "whole_days_between",
     "weekday_monday0",
 ]

@@ -21,9 +21,9 @@ class BoundingBox:
     lng_max: float
 
 
-# The country's box used to reject impossible coordinates: latitude -34 to 6,
-# longitude -74 to -32, bounds included.
-BRAZIL_BOX = BoundingBox(-34.0, 6.0, -74.0, -32.0)
+# The box around the marketplace's country, used to reject impossible
+# coordinates: latitude -34 to 6, longitude -74 to -32, bounds included.
+COUNTRY_BOX = BoundingBox(-34.0, 6.0, -74.0, -32.0)
 
 
 def _col(c) -> Column:
@@ -86,7 +86,7 @@ def haversine_km(lat1, lng1, lat2, lng2, radius_km: float = EARTH_RADIUS_KM) ->
     return F.lit(2 * radius_km) * F.asin(F.sqrt(a))
 
 
-def in_bounds(lat, lng, box: BoundingBox = BRAZIL_BOX) -> Column:
+def in_bounds(lat, lng, box: BoundingBox = COUNTRY_BOX) -> Column:
     """True if both coordinates are present and inside ``box``; never NULL."""
     inside = (_col(lat).between(box.lat_min, box.lat_max)
               & _col(lng).between(box.lng_min, box.lng_max))

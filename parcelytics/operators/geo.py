@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import BRAZIL_BOX, BoundingBox, delivered, haversine_km, in_bounds, late_label
+from ..functions import COUNTRY_BOX, BoundingBox, delivered, haversine_km, in_bounds, late_label
 from .quantiles import approx_quantile_column, grouped_exact_quantiles
 
 ROUTE_COLUMNS = ["order_id", "order_item_id", "order_purchase_timestamp", "order_estimated_delivery_date",
@@ -44,7 +44,7 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("point_count")))
 
 
-def coord_in_bounds(centroids: DataFrame, box: BoundingBox = BRAZIL_BOX) -> DataFrame:
+def coord_in_bounds(centroids: DataFrame, box: BoundingBox = COUNTRY_BOX) -> DataFrame:
     return centroids.select("zip_code_prefix", "lat", "lng", in_bounds("lat", "lng", box).alias("is_valid"))
 
 
@@ -106,17 +106,17 @@ def with_distance(routes: DataFrame) -> DataFrame:
                                                          "seller_lat", "seller_lng"))
 
 
-def valid_ends(box: BoundingBox = BRAZIL_BOX):
+def valid_ends(box: BoundingBox = COUNTRY_BOX):
     return in_bounds("customer_lat", "customer_lng", box), in_bounds("seller_lat", "seller_lng", box)
 
 
-def mask_invalid_distance(routes: DataFrame, box: BoundingBox = BRAZIL_BOX) -> DataFrame:
+def mask_invalid_distance(routes: DataFrame, box: BoundingBox = COUNTRY_BOX) -> DataFrame:
     """Blank the distance unless both ends lie in ``box``; rows are kept."""
     ok_c, ok_s = valid_ends(box)
     return routes.withColumn("distance_km", F.when(ok_c & ok_s, F.col("distance_km")))
 
 
-def invalid_coord_counts(routes: DataFrame, box: BoundingBox = BRAZIL_BOX) -> DataFrame:
+def invalid_coord_counts(routes: DataFrame, box: BoundingBox = COUNTRY_BOX) -> DataFrame:
     ok_c, ok_s = valid_ends(box)
     return routes.agg(F.count_if(~ok_c).alias("bad_customer_routes"),
                       F.count_if(~ok_s).alias("bad_seller_routes"))
@@ -167,7 +167,7 @@ def distance_summary(stages: DataFrame, column: str = "distance_km", exact: bool
                                        "p25 double, p50 double, p75 double, max double")
 
 
-def raw_and_masked(routes: DataFrame, box: BoundingBox = BRAZIL_BOX) -> DataFrame:
+def raw_and_masked(routes: DataFrame, box: BoundingBox = COUNTRY_BOX) -> DataFrame:
     """Each route's distance twice, as stage ``raw`` and stage ``masked``,
     from a single scan of the routes."""
     ok_c, ok_s = valid_ends(box)

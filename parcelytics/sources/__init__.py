@@ -1,6 +1,6 @@
 """Reading and writing the stored tables."""
 
-from .tables import read_table, read_tables, replace_table
+from .tables import read_table, read_tables, register_views, replace_table
 from .csv import read_csv_table, write_csv_table
 
-__all__ = ["read_table", "read_tables", "replace_table", "read_csv_table", "write_csv_table"]
+__all__ = ["read_table", "read_tables", "register_views", "replace_table", "read_csv_table", "write_csv_table"]

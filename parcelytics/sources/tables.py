@@ -44,3 +44,14 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         stored = stored.select(df.columns)
     return stored, stored.count()
+
+
+def register_views(spark: SparkSession, root: str, names=None) -> list[str]:
+    """Register raw tables as temporary views under their own names, so a
+    SQL query over them (``spark.sql``) can serve as a job's source. The views
+    are lazy scans; Catalyst still prunes columns and pushes filters."""
+    registered = []
+    for name in (names or TABLES):
+        read_table(spark, root, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered

@@ -63,3 +63,10 @@ def test_versioned_table_reads_latest_commit(spark):
     table.write(spark.createDataFrame([(1,)], "x int"), 0)
     table.write(spark.createDataFrame([(2,)], "x int"), 1)
     assert table.latest() == 1 and table.read().first().x == 2 and table.latest(before=1) == 0
+
+
+def test_sql_over_registered_views(spark, small):
+    from parcelytics.sources import read_table, register_views
+    register_views(spark, small, ["shop_orders"])
+    n = spark.sql("SELECT count(*) AS n FROM shop_orders WHERE order_status = 'delivered'").first().n
+    assert n == read_table(spark, small, "shop_orders").where("order_status = 'delivered'").count()
