@@ -28,8 +28,11 @@ def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> Da
     """One row per ``key``: the row that sorts first by ``order``, then by
     all other columns."""
     cols = df.columns
+    rest = [c for c in cols if c not in key]
     fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    best = F.min(F.struct(*fields, F.struct(*[F.col(c) for c in cols]).alias("_row")))
+    best = F.min(F.struct(*fields, F.struct(*[F.col(c) for c in rest]).alias("_row")))
+    # The key columns come from the grouping itself, so Spark knows the result
+    # stays hash-partitioned by them and a following join on the key reuses it.
     return (df.groupBy(*key)
               .agg(best.alias("_best"))
-              .select([F.col(f"_best._row.{c}").alias(c) for c in cols]))
+              .select([F.col(c) if c in key else F.col(f"_best._row.{c}").alias(c) for c in cols]))
