@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE re-plans joins from runtime sizes (a side
 # becomes a broadcast only once its materialised size is known to be under the
-# threshold), coalesces small shuffle partitions and splits skewed join keys.
+# threshold), coalesces small shuffle partitions and splits skewed join keys --
+# a seller or zip code holding a large share of all rows -- even where the
+# split costs an extra shuffle.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
