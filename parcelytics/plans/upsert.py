@@ -14,7 +14,6 @@ after a failure part-way through, leaves the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import delivery as D
 from ..schemas import ORDER_COLUMNS, ORDER_REVIEWS, SHOP_ORDERS

@@ -1,8 +1,5 @@
 """Order roll-up, derived features, imputation and the feature vector."""
 
-import pytest
-from pyspark.sql import functions as F
-
 from parcelytics.operators import features as FE
 
 ITEM_SCHEMA = ("order_id string, order_item_id int, order_purchase_timestamp timestamp_ntz, "

@@ -3,7 +3,6 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from parcelytics.functions import haversine_km, in_bounds
 from parcelytics.operators import geo as G
