@@ -58,3 +58,22 @@ def work_dir(spark: SparkSession) -> str:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(os.path.join(configured, "rdd-checkpoints"))
     return configured.rstrip("/")
+
+
+def scale_conf(input_bytes: int, cores: int, shuffle_partition_bytes: int = 256 << 20,
+               scan_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for a run over ``input_bytes`` of raw tables on
+    ``cores`` executor cores, to pass as ``build_session(extra_conf=...)``.
+
+    Shuffles start with enough partitions for each to stay near
+    ``shuffle_partition_bytes`` even if a join widens the rows (AQE then
+    merges the ones that come out small), and never fewer than two waves of
+    tasks; Parquet scans are split at ``scan_partition_bytes``.
+    """
+    partitions = max(2 * cores, -(-input_bytes // shuffle_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(scan_partition_bytes),
+    }

@@ -58,3 +58,11 @@ def test_hot_seller_join_is_split(spark, skew_settings):
     assert len(rows) == n and sum(r.seller_id == "hot" for r in rows) == n // 3
     plan = routes._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true) [seller_id" in plan
+
+
+def test_scale_conf_sizes_partitions_from_input():
+    from parcelytics.session import scale_conf
+    big = scale_conf(100 * 2**40, cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = scale_conf(10 * 2**20, cores=8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
