@@ -9,8 +9,9 @@ Plan shape (what keeps the shuffles few at scale):
   by zip. The centroid table has one row per zip; AQE turns its joins into
   broadcasts when its measured size is under the threshold and splits a hot
   zip otherwise.
-* Items are hash-partitioned by ``order_id`` once; de-duplication and the join
-  with orders both reuse that partitioning.
+* Item rows meet sellers and products first and are then hash-partitioned by
+  ``order_id`` once; de-duplication, the join with orders and any roll-up per
+  order reuse that partitioning and its sort order.
 """
 
 from __future__ import annotations
@@ -56,11 +57,6 @@ def _with_coords(dim: DataFrame, zip_col: str, prefix: str, centroids: DataFrame
     return dim.join(c, zip_col, "left")
 
 
-def unique_items(items: DataFrame) -> DataFrame:
-    """Order items with exact repeated rows kept once, partitioned by ``order_id``."""
-    return items.repartition("order_id").dropDuplicates()
-
-
 def delivered_items(orders: DataFrame, customers: DataFrame, items: DataFrame, sellers: DataFrame,
                     products: DataFrame | None = None, centroids: DataFrame | None = None,
                     statuses: Sequence[str] | None = None) -> DataFrame:
