@@ -40,21 +40,26 @@ def build_session(master: str | None = None, app_name: str = "parcelytics",
     return builder.getOrCreate()
 
 
+LOCAL_WORK_DIR_KEY = "parcelytics.localWorkDir"
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables, models and streaming progress.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without one gets a fresh private folder, so that tests and single-machine
-    runs work; on a cluster the setting is required, because a machine-local
+    without one gets a fresh private folder (remembered under the session's
+    ``parcelytics.localWorkDir`` setting, since the checkpoint setting cannot
+    change once the application runs), so that tests and single-machine runs
+    work; on a cluster the setting is required, because a machine-local
     folder would not be visible to other executors.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_WORK_DIR_KEY, None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="parcelytics-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        spark.conf.set(LOCAL_WORK_DIR_KEY, configured)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(os.path.join(configured, "rdd-checkpoints"))
     return configured.rstrip("/")

@@ -2,18 +2,20 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 
 from parcelytics.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", app_name="parcelytics-tests", shuffle_partitions=8)
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    extra = {}
+    if not SparkConf().get("spark.checkpoint.dir", None):
         # tests run on one machine, so a private folder can stand in for the
         # cluster's shared one
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="parcelytics-tests-"))
+        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="parcelytics-tests-")
+    session = build_session("local[*]", app_name="parcelytics-tests", shuffle_partitions=8, extra_conf=extra)
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 

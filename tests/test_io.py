@@ -70,3 +70,50 @@ def test_sql_over_registered_views(spark, small):
     register_views(spark, small, ["shop_orders"])
     n = spark.sql("SELECT count(*) AS n FROM shop_orders WHERE order_status = 'delivered'").first().n
     assert n == read_table(spark, small, "shop_orders").where("order_status = 'delivered'").count()
+
+
+class _FakeConf:
+    def __init__(self, values):
+        self.values = dict(values)
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        if key == "spark.checkpoint.dir":
+            raise RuntimeError("fixed once the application runs")
+        self.values[key] = value
+
+
+class _FakeContext:
+    def __init__(self, master):
+        self.master = master
+        self.dir = None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = path
+
+
+class _FakeSession:
+    def __init__(self, master, values=None):
+        self.conf = _FakeConf(values or {})
+        self.sparkContext = _FakeContext(master)
+
+
+def test_work_dir_prefers_the_cluster_setting():
+    from parcelytics.session import work_dir
+    session = _FakeSession("yarn", {"spark.checkpoint.dir": "hdfs:///shared/work/"})
+    assert work_dir(session) == "hdfs:///shared/work"
+    assert session.sparkContext.dir.startswith("hdfs:///shared/work")
+
+
+def test_work_dir_without_setting():
+    from parcelytics.session import work_dir
+    local = _FakeSession("local[4]")
+    first = work_dir(local)
+    assert first == work_dir(local) and local.sparkContext.dir.startswith(first)
+    with pytest.raises(RuntimeError):
+        work_dir(_FakeSession("yarn"))
