@@ -2,9 +2,9 @@
 
 Each job reads its input as a stream, keeps its progress in a checkpoint
 folder so a restart resumes where it stopped, and writes through
-``foreachBatch``: merges that are idempotent (a replayed batch leaves the
-same table) into month-partitioned tables, or a versioned table numbered by
-batch id for the small monthly result.
+``foreachBatch`` into month-partitioned tables, replacing only the months a
+batch changes. Every write is idempotent, so a batch replayed after a
+failure leaves the same table.
 """
 
 from .jobs import (

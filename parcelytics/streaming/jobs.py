@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import delivered, late_label
@@ -18,7 +19,6 @@ from ..operators.keep_one import nulls_last
 from ..plans.upsert import OrdersTransformedStore
 from ..schemas import ORDER_COLUMNS, ORDER_REVIEWS
 from ..sources.partitioned import PART, MonthPartitionedTable, month_key
-from ..sources.versioned import VersionedTable
 
 REVIEW_COLUMNS = ORDER_REVIEWS.column_names
 
@@ -95,13 +95,20 @@ def review_dedup_stream(reviews: DataFrame, table_path: str, checkpoint: str,
     return _start(updates, upsert, checkpoint, "update", trigger)
 
 
+MONTHLY_SCHEMA = T.StructType([
+    T.StructField("purchase_year", T.IntegerType()), T.StructField("purchase_month", T.IntegerType()),
+    T.StructField("delivered_orders", T.LongType()), T.StructField("late_orders", T.LongType()),
+    T.StructField("late_share", T.DoubleType()),
+])
+
+
 def late_share_by_month_stream(orders: DataFrame, table_path: str, checkpoint: str,
                                trigger: dict | None = None) -> StreamingQuery:
     """Delivered and late orders per purchase month, kept current.
 
-    The result has one row per month, so each batch writes it whole
-    (complete mode); an order that arrives long after its month updates that
-    month's counts.
+    In update mode each batch emits only the months whose counts changed --
+    an order arriving long after its month updates that month -- and those
+    months' partitions (one row each) are replaced in the stored table.
     """
     ts = F.col("order_purchase_timestamp")
     counts = (orders.where(delivered())
@@ -109,17 +116,18 @@ def late_share_by_month_stream(orders: DataFrame, table_path: str, checkpoint: s
               .agg(F.count(F.lit(1)).alias("delivered_orders"),
                    F.sum(late_label()).cast("long").alias("late_orders"))
               .withColumn("late_share", F.col("late_orders") / F.col("delivered_orders")))
-    table = VersionedTable(orders.sparkSession, table_path)
+    table = MonthPartitionedTable(orders.sparkSession, table_path, MONTHLY_SCHEMA)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
+        key = (F.col("purchase_year") * 100 + F.col("purchase_month")).cast("int")
+        table.replace_partitions(batch.withColumn(PART, key))
 
-    return _start(counts, replace, checkpoint, "complete", trigger)
+    return _start(counts, replace, checkpoint, "update", trigger)
 
 
-def read_result(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The latest committed result of the monthly late-share job."""
-    return VersionedTable(spark, table_path).read()
+def read_result(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current result of the monthly late-share job."""
+    return MonthPartitionedTable(spark, table_path, MONTHLY_SCHEMA).read()
 
 
 def read_reviews(spark: SparkSession, table_path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""CSV export and typed load, and the versioned table."""
+"""CSV export and typed load, SQL views and the shared work folder."""
 
 import tempfile
 from decimal import Decimal
@@ -8,7 +8,6 @@ import pytest
 from parcelytics.plans.loading import load_csv_tables
 from parcelytics.schemas import LOAD_ORDER
 from parcelytics.sources import read_csv_table, write_csv_table
-from parcelytics.sources.versioned import VersionedTable
 
 from .helpers import frame, ts
 
@@ -57,14 +56,6 @@ def test_load_all_tables(spark, small):
         assert out.exceptAll(src).count() == 0
 
 
-def test_versioned_table_reads_latest_commit(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="ver-", dir="/tmp"))
-    assert table.latest() is None
-    table.write(spark.createDataFrame([(1,)], "x int"), 0)
-    table.write(spark.createDataFrame([(2,)], "x int"), 1)
-    assert table.latest() == 1 and table.read().first().x == 2 and table.latest(before=1) == 0
-
-
 def test_sql_over_registered_views(spark, small):
     from parcelytics.sources import read_table, register_views
     register_views(spark, small, ["shop_orders"])
