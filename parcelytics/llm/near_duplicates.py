@@ -131,46 +131,62 @@ def post(classes: DataFrame, coordinates: int, threshold: int) -> DataFrame:
 def link_classes(postings: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """Links between classes, enough to connect all that similar pairs connect.
 
-    First every class is compared with one other under each value: the one
-    that has most of its shingles in common with others. That connects most of
-    a large group by as many comparisons as it has members. Then classes that
-    are still apart are compared with all they meet in other components.
+    Under each value every class is compared with one hub: the most typical
+    class, whose shingles most others have as well. Classes similar to their
+    hub are connected by that. If a class is not similar to its hub but to some
+    other class under the same value, those two either share a shingle that the
+    hub lacks, or nearly all they have is in the hub. So only such pairs are
+    compared, and a group costs about as many comparisons as it has members.
     """
     up, down = similarity.numerator, similarity.denominator
     held = sets.select("set_key", F.explode("hashes").alias("shingle"))
-    common = held.groupBy("shingle").count().where("count > 1").select("shingle")
-    common = held.join(common, "shingle").groupBy("set_key").agg(F.count("*").alias("common"))
+    common = held.groupBy("shingle").count().where("count > 1")
+    common = held.join(common, "shingle").groupBy("set_key").agg(
+        F.count("*").alias("common"), F.sum("count").alias("holders"))
     common = common.join(sets.select("set_key", "n_shingles"), "set_key").where(F.col("common") * down >= F.col("n_shingles") * up)
     postings = settled(postings.join(common, "set_key"))
 
-    def can_match(a: str, b: str) -> Column:
-        """Whether both have enough shingles in common with others at all."""
-        needed = (F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")) * up
-        return (F.col(f"{a}.common") * (up + down) >= needed) & (F.col(f"{b}.common") * (up + down) >= needed)
-
-    def similar(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (``a``, ``b``) whose sets are similar."""
-        left, right = (sets.select(F.col("set_key").alias(k), F.col("hashes").alias(f"{k}_set")) for k in "ab")
-        both = F.size(F.array_intersect("a_set", "b_set"))
-        return pairs.join(left, "a").join(right, "b").where(
-            both * (up + down) >= (F.size("a_set") + F.size("b_set")) * up).select("a", "b")
-
-    hub = F.max_by(F.struct("set_key", "n_shingles", "common"), F.struct(F.col("common") / F.col("n_shingles"), "set_key"))
-    hubs = postings.groupBy("value").agg(hub.alias("hub")).select("value", "hub.*")
-    met = postings.alias("p").join(hubs.alias("h"), "value").where(
-        (F.col("p.set_key") != F.col("h.set_key")) & can_match("p", "h"))
-    links = settled(similar(met.select(F.col("h.set_key").alias("a"), F.col("p.set_key").alias("b")).distinct()))
-
-    component = F.coalesce("component", "set_key").alias("component")
+    def enough(shared: Column, a: Column, b: Column) -> Column:
+        """Whether sets of sizes a and b with so many in common are similar."""
+        return shared * (up + down) >= (a + b) * up
+
+    typical = F.max_by("set_key", F.struct(F.col("holders") / F.col("n_shingles"), "set_key"))
+    hubs = postings.groupBy("value").agg(typical.alias("hub"))
+    met = postings.join(hubs, "value").where("set_key != hub").select("hub", "set_key", "common").distinct()
+    members = met.join(sets, "set_key").join(sets.select(F.col("set_key").alias("hub"), F.col("hashes").alias("hub_set")), "hub")
+    members = members.withColumn("shared", F.size(F.array_intersect("hashes", "hub_set")))
+    members = settled(members.select(
+        "hub", "set_key", "n_shingles", "common", "shared", F.array_except("hashes", "hub_set").alias("beyond"),
+        enough(F.col("shared"), F.col("n_shingles"), F.size("hub_set")).alias("linked")))
+    links = members.where("linked").select(F.col("hub").alias("a"), F.col("set_key").alias("b"))
+
     joined = connected_components(links).withColumnRenamed("node", "set_key")
-    placed = settled(postings.join(joined, "set_key", "left").select("value", "set_key", "n_shingles", "common", component))
-    hubs = hubs.join(joined, "set_key", "left").select("value", component.alias("main"))
-    apart = placed.join(hubs, "value").where("component != main")
-    met = apart.alias("p").join(placed.alias("q"), "value").where(
-        (F.col("p.component") != F.col("q.component")) & can_match("p", "q")
-        & ((F.col("q.component") == F.col("p.main")) | (F.col("p.set_key") < F.col("q.set_key"))))
-    more = similar(met.select(F.col("p.set_key").alias("a"), F.col("q.set_key").alias("b")).distinct())
-    return links.union(more)
+    members = members.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+
+    def pairs(found: DataFrame, others: DataFrame, keys: list[str], bound: str) -> DataFrame:
+        """Pairs of a class apart from its hub and another one, in different
+        components, that have enough in ``bound`` to be similar."""
+        p, q = found.alias("p"), others.alias("q")
+        size = F.col("p.n_shingles"), F.col("q.n_shingles")
+        return p.join(q, keys).where(
+            (F.col("p.component") != F.col("q.component")) & (F.col("q.linked") | (F.col("p.set_key") < F.col("q.set_key")))
+            & enough(F.col(f"p.{bound}"), *size) & enough(F.col(f"q.{bound}"), *size)).select(
+            F.col("p.set_key").alias("a"), F.col("q.set_key").alias("b"))
+
+    beyond = members.select("hub", "set_key", "n_shingles", "common", "component", "linked", F.explode("beyond").alias("shingle"))
+    several = beyond.groupBy("hub", "shingle").agg(F.count("*").alias("n"), F.min("linked").alias("all")).where("n > 1 AND NOT all")
+    beyond = beyond.join(several.select("hub", "shingle"), ["hub", "shingle"])
+    sharing = pairs(beyond.where("NOT linked"), beyond, ["hub", "shingle"], "common")
+
+    within = members.drop("beyond")
+    least = within.groupBy("hub").agg(F.min("n_shingles").alias("least"))
+    inner = within.where("NOT linked").join(least, "hub").where(enough(F.col("shared"), F.col("n_shingles"), F.col("least")))
+    inside = pairs(inner, within, ["hub"], "shared")
+
+    left, right = (sets.select(F.col("set_key").alias(k), F.col("hashes").alias(f"{k}_set")) for k in "ab")
+    compared = sharing.union(inside).distinct().join(left, "a").join(right, "b")
+    shared = F.size(F.array_intersect("a_set", "b_set"))
+    return links.union(compared.where(enough(shared, F.size("a_set"), F.size("b_set"))).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
