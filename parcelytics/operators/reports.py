@@ -127,10 +127,13 @@ def seller_late_rates(orders: DataFrame, items: DataFrame) -> DataFrame:
                  .withColumn("late_share", _share(F.col("late_orders"), F.col("delivered_orders"))))
 
 
+SCORE_COLUMNS = ["review_id", "order_id", "review_score", "review_creation_date", "review_answer_timestamp"]
+
+
 def review_totals_per_order(reviews: DataFrame) -> DataFrame:
     """Sum and count of non-NULL scores per order, over reviews de-duplicated by id."""
     score = F.col("review_score")
-    return (dedup_review_ids(reviews)
+    return (dedup_review_ids(reviews.select(SCORE_COLUMNS))
             .groupBy("order_id")
             .agg(F.sum(score).cast("long").alias("_score_sum"), F.count(score).alias("_score_n")))
 
@@ -164,6 +167,60 @@ def customer_state_late_rates(orders: DataFrame, customers: DataFrame, reviews:
                           _share(F.col("_s"), F.col("_n")).alias("avg_review_score")))
 
 
+def seller_review_impact(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each seller's late and on-time delivered orders and the mean score over
+    all reviews of either kind; the gap is what a late delivery costs. An
+    order counts once for each of its sellers."""
+    sold = items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+    joined = (_delivered_with_late(orders).select("order_id", "_late").join(sold, "order_id")
+              .join(review_totals_per_order(reviews), "order_id", "left"))
+
+    def total(column: str, late: int):
+        return F.sum(F.when(F.col("_late") == late, F.col(column)))
+
+    return (joined.groupBy("seller_id")
+                  .agg(F.count_if(F.col("_late") == 1).alias("late_orders"),
+                       F.count_if(F.col("_late") == 0).alias("on_time_orders"),
+                       _share(total("_score_sum", 1), total("_score_n", 1)).alias("avg_score_late"),
+                       _share(total("_score_sum", 0), total("_score_n", 0)).alias("avg_score_on_time"))
+                  .withColumn("score_gap", F.col("avg_score_on_time") - F.col("avg_score_late")))
+
+
+def late_share_by_category(orders: DataFrame, items: DataFrame, products: DataFrame,
+                           translation: DataFrame) -> DataFrame:
+    """Delivered and late items per English category name. Items without a
+    product, category or translation are one group with a NULL category."""
+    names = translation.select("product_category_name", F.col("product_category_name_english").alias("category"))
+    return (items.distinct().select("order_id", "product_id")
+            .join(_delivered_with_late(orders).select("order_id", "_late"), "order_id")
+            .join(products.select("product_id", "product_category_name"), "product_id", "left")
+            .join(names, "product_category_name", "left")
+            .groupBy("category")
+            .agg(F.count(F.lit(1)).alias("delivered_items"), F.sum("_late").cast("long").alias("late_items"))
+            .withColumn("late_share", _share(F.col("late_items"), F.col("delivered_items"))))
+
+
+def late_delivery_causes(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Mean days that late and on-time orders spend on approval, with the
+    seller and in transit, and the share handed to the carrier after the last
+    shipping limit of their items. Orders without all four dates are left out."""
+    steps = ["order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+             "order_delivered_customer_date"]
+    limits = items.groupBy("order_id").agg(F.max("shipping_limit_date").alias("_limit"))
+    rows = _delivered_with_late(orders).dropna(subset=steps).join(limits, "order_id", "left")
+
+    def mean_days(start: str, end: str):
+        micros = F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))
+        return F.avg(micros / F.lit(86_400_000_000.0))
+
+    return (rows.groupBy((F.col("_late") == 1).alias("is_late"))
+                .agg(F.count(F.lit(1)).alias("order_count"),
+                     mean_days(steps[0], steps[1]).alias("avg_approval_days"),
+                     mean_days(steps[1], steps[2]).alias("avg_handling_days"),
+                     mean_days(steps[2], steps[3]).alias("avg_transit_days"),
+                     F.avg((F.col(steps[2]) > F.col("_limit")).cast("int")).alias("missed_handover_share")))
+
+
 def review_scores_all_reviews(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Mean score per late flag counting every review row of an order.
 

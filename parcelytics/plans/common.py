@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,10 +37,25 @@ def output_dir(spark: SparkSession, root: str, *parts: str) -> str:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to the shared folder and continue from the written files.
+    """Write ``df`` to a new folder below ``path`` and continue from its files.
+
+    No other run writes there, so the result stays readable whatever runs
+    later.
 
     Used for intermediates that several reports read: the lineage is cut, and
     a lost executor costs a re-read, not a recomputation of the joins.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    path = f"{path}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def store_reports(spark: SparkSession, root: str, job: str, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Compute a job's small side results and store each under its name, in
+    place of those of an earlier run; returns them as stored."""
+    stored = {}
+    for name, report in reports.items():
+        path = output_dir(spark, root, "reports", job, name)
+        report.write.mode("overwrite").parquet(path)
+        stored[name] = spark.read.schema(report.schema).parquet(path)
+    return stored

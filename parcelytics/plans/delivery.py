@@ -12,7 +12,7 @@ from ..operators import delivery as D
 from ..operators import reports as R
 from ..schemas import ORDER_COLUMNS, REPORT_ORDER, TABLES
 from ..sources import replace_table
-from .common import RawTables, output_dir
+from .common import RawTables, materialize, output_dir, store_reports
 
 
 @dataclass
@@ -29,7 +29,10 @@ def build_orders_transformed(spark: SparkSession, root: str, target: str | None
     t = RawTables(spark, root)
     df = D.orders_transformed(t["shop_orders"], t["order_reviews"])
     stored, n = replace_table(df, target or output_dir(spark, root, "orders_transformed"))
-    return OrdersTransformedResult(stored, n, R.late_counts(stored), R.review_score_by_lateness(stored))
+    reports = store_reports(spark, root, "orders_transformed", {
+        "late_counts": R.late_counts(stored), "score_by_lateness": R.review_score_by_lateness(stored),
+        "rows_written": spark.createDataFrame([(n,)], "row_count long")})
+    return OrdersTransformedResult(stored, n, reports["late_counts"], reports["score_by_lateness"])
 
 
 def orders_transformed(spark: SparkSession, root: str) -> DataFrame:
@@ -42,6 +45,15 @@ def orders_transformed_plan(spark: SparkSession, root: str) -> DataFrame:
     return D.orders_transformed(t["shop_orders"], t["order_reviews"])
 
 
+def scored_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with lateness and review score only. Reports on scores start
+    here, so that no review text is read or shuffled."""
+    t = RawTables(spark, root)
+    reviews = t["order_reviews"].select(R.SCORE_COLUMNS)
+    score = D.first_review_per_order(D.dedup_review_ids(reviews)).select("order_id", "review_score")
+    return D.with_delivery_features(t["shop_orders"].select(ORDER_COLUMNS)).join(score, "order_id", "left")
+
+
 def _orders(spark, root) -> DataFrame:
     return RawTables(spark, root)["shop_orders"]
 
@@ -98,7 +110,7 @@ def orders_with_all_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_score_by_lateness(spark: SparkSession, root: str) -> DataFrame:
-    return R.review_score_by_lateness(orders_transformed_plan(spark, root))
+    return R.review_score_by_lateness(scored_orders(spark, root))
 
 
 def review_scores_all_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +124,7 @@ def late_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return R.delivery_kpis(orders_transformed_plan(spark, root))
+    return R.delivery_kpis(scored_orders(spark, root))
 
 
 def delay_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -146,6 +158,21 @@ def customer_state_late_rates(spark: SparkSession, root: str) -> DataFrame:
     return R.customer_state_late_rates(t["shop_orders"], t["customers"], t["order_reviews"])
 
 
+def seller_review_impact(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return R.seller_review_impact(t["shop_orders"], t["order_items"], t["order_reviews"])
+
+
+def late_share_by_category(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return R.late_share_by_category(t["shop_orders"], t["order_items"], t["products"], t["category_translation"])
+
+
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return R.late_delivery_causes(t["shop_orders"], t["order_items"])
+
+
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
     return R.table_shape(RawTables(spark, root).subset(REPORT_ORDER))
 
@@ -172,8 +199,13 @@ def dashboard_data(orders_transformed_table: DataFrame) -> DashboardData:
 
 
 def delivery_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """Mean review score per delivery status, the dashboard's chart."""
-    return R.score_by_status(orders_transformed_plan(spark, root))
+    """Mean review score per delivery status, the dashboard's chart. The other
+    figures of the dashboard are stored beside it."""
+    data = dashboard_data(materialize(orders_transformed_plan(spark, root), output_dir(spark, root, "dashboard")))
+    shape = spark.createDataFrame([data.shape], "row_count long, column_count long")
+    return store_reports(spark, root, "delivery_dashboard", {
+        "shape": shape, "preview": data.preview, "kpis": data.kpis, "histogram": data.histogram,
+        "score_by_status": data.score_by_status})["score_by_status"]
 
 
 # --- Reference SQL (DuckDB, raw tables registered as views by name) --------

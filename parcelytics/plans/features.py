@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features as FE
 from ..operators import geo as G
+from ..sources import replace_table
 from .common import RawTables, materialize, output_dir
 from .geography import centroids, routes_cte, routes_with_distance
 
@@ -88,13 +89,12 @@ def build_order_features(spark: SparkSession, root: str, target: str | None = No
     written files (no second run of the joins), then the imputed table is
     written. Pass ``fill_value`` to reuse a value fitted elsewhere.
     """
-    target = target or output_dir(spark, root, "order_features")
-    raw = materialize(FE.order_features(featured_orders(RawTables(spark, root))), target + "_unimputed")
+    folder = output_dir(spark, root, "order_features")
+    raw = materialize(FE.order_features(featured_orders(RawTables(spark, root))), f"{folder}/unimputed")
     if fill_value is None:
         fill_value = FE.median_fill_value(raw, approx=approx_median)
     final = FE.impute(raw, fill_value).select(FE.FEATURE_COLUMNS)
-    final.write.mode("overwrite").parquet(target)
-    stored = spark.read.parquet(target)
+    stored = replace_table(final, target)[0] if target else materialize(final, f"{folder}/complete")
     return FeatureTable(stored, fill_value, stored.count())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import geo as G
 from ..operators import reports as R
 from ..operators.quality import null_profile
-from .common import RawTables, materialize, output_dir
+from .common import RawTables, materialize, output_dir, store_reports
 
 
 def centroids(t: RawTables) -> DataFrame:
@@ -141,8 +141,15 @@ def delay_by_distance_band(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geo_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Mean masked distance and late label per order with route rows."""
-    return G.order_distance(G.mask_invalid_distance(routes_with_distance(RawTables(spark, root))))
+    """Mean masked distance and late label per order with route rows. The
+    audits are stored beside it."""
+    report = geo_quality_report_job(spark, root)
+    store_reports(spark, root, "geo_quality_report", {
+        "route_nulls": report.route_nulls, "missing_delivery_dates": report.missing_delivery_dates,
+        "distance_summary": report.distance_summary, "longest_routes": report.longest_routes,
+        "invalid_counts": report.invalid_counts,
+        "orders_without_distance": spark.createDataFrame([(report.orders_without_distance,)], "order_count long")})
+    return report.order_distance
 
 
 # --- Reference SQL (DuckDB, raw tables registered as views by name) --------

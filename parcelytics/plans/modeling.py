@@ -13,11 +13,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import late_label
 from ..operators import evaluation as E
 from ..operators import features as FE
 from ..operators import model as M
-from .common import RawTables, materialize, output_dir
-from .features import build_order_features, featured_orders
+from .common import RawTables, materialize, output_dir, store_reports
+from .features import build_order_features, delivered_item_facts, featured_orders
 
 OPEN_STATUSES = ("approved", "created", "invoiced", "processing", "shipped")
 
@@ -40,13 +41,6 @@ def model_dir(spark: SparkSession, root: str) -> str:
     return output_dir(spark, root, "models", "late_delivery")
 
 
-def _complete(df: DataFrame) -> DataFrame:
-    ok = F.lit(True)
-    for c in FE.FEATURE_NAMES:
-        ok = ok & F.col(c).isNotNull()
-    return df.where(ok)
-
-
 def importances_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
     pairs = sorted(M.feature_importances(model), key=lambda p: -p[1])
     rows = [(name, float(value), rank) for rank, (name, value) in enumerate(pairs, start=1)]
@@ -73,17 +67,19 @@ def train_and_evaluate(spark: SparkSession, root: str, num_trees: int = 100, max
                         output_dir(spark, root, "model_split"))
     train = split.where(F.col("split") == "train")
     weights = E.balanced_class_weights(train)
-    fitted = M.train_late_classifier(_complete(E.with_class_weights(train, weights)),
+    fitted = M.train_late_classifier(E.with_class_weights(train, weights),
                                      num_trees=num_trees, max_depth=max_depth, seed=seed)
     path = model_dir(spark, root)
     _save(spark, fitted, features.fill_value, path)
     test = split.where(F.col("split") == "test")
     predictions = M.predict_late(fitted, test).select("order_id", "is_late", "prediction")
-    return ModelRun(
-        model=fitted, model_dir=path, fill_value=features.fill_value, split=split,
-        predictions=predictions, class_balance=E.class_balance(split), class_weights=weights,
-        report=E.classification_report(predictions), confusion=E.confusion_matrix(predictions),
-        importances=importances_frame(spark, fitted))
+    predictions = materialize(predictions, output_dir(spark, root, "model_predictions"))
+    reports = store_reports(spark, root, "late_delivery_model", {
+        "class_balance": E.class_balance(split), "class_weights": weights,
+        "report": E.classification_report(predictions), "confusion": E.confusion_matrix(predictions),
+        "importances": importances_frame(spark, fitted)})
+    return ModelRun(model=fitted, model_dir=path, fill_value=features.fill_value, split=split,
+                    predictions=predictions, **reports)
 
 
 def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
@@ -91,16 +87,16 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     return train_and_evaluate(spark, root).predictions
 
 
-def _saved_or_trained(spark: SparkSession, root: str) -> tuple[PipelineModel, float | None, DataFrame]:
-    """The saved model with its split, training one if none is stored yet."""
+def _saved_or_trained(spark: SparkSession, root: str) -> tuple[PipelineModel, float | None]:
+    """The saved model, training one if none is stored yet."""
     try:
         spark.read.parquet(f"{model_dir(spark, root)}/fill_value").first()
-        split = spark.read.parquet(output_dir(spark, root, "model_split"))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         run = train_and_evaluate(spark, root)
-        return run.model, run.fill_value, run.split
-    model, fill = load_saved(spark, model_dir(spark, root))
-    return model, fill, split
+        return run.model, run.fill_value
+    return load_saved(spark, model_dir(spark, root))
 
 
 def train_late_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -112,13 +108,12 @@ def train_late_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_late(spark: SparkSession, root: str) -> DataFrame:
-    model, _, split = _saved_or_trained(spark, root)
-    return M.predict_late(model, split).select("order_id", "is_late", "split", "late_probability", "prediction")
+    run = train_and_evaluate(spark, root)
+    return M.predict_late(run.model, run.split).select("order_id", "is_late", "split", "late_probability", "prediction")
 
 
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
-    model, _, _ = _saved_or_trained(spark, root)
-    return importances_frame(spark, model)
+    return train_and_evaluate(spark, root).importances
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -135,18 +130,18 @@ def balanced_class_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
-    return E.majority_baseline(build_order_features(spark, root).table)
+    """Needs only the labels of the orders that have feature rows."""
+    labelled = delivered_item_facts(spark, root).select("order_id", late_label().alias("is_late")).distinct()
+    return E.majority_baseline(labelled)
 
 
 def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
     """Save the model (replacing any copy), load it back and predict the
     hold-out with both in one pass."""
-    model, fill, split = _saved_or_trained(spark, root)
-    path = model_dir(spark, root) + "_copy"
-    _save(spark, model, fill, path)
-    reloaded, _ = load_saved(spark, path)
-    test = split.where(F.col("split") == "test")
-    first = M.predict_late(model, test).withColumnRenamed("prediction", "prediction_original") \
+    run = train_and_evaluate(spark, root)
+    reloaded, _ = load_saved(spark, run.model_dir)
+    test = run.split.where(F.col("split") == "test")
+    first = M.predict_late(run.model, test).withColumnRenamed("prediction", "prediction_original") \
              .drop("late_probability")
     return M.predict_late(reloaded, first).select("order_id", "prediction_original",
                                                   F.col("prediction").alias("prediction_reloaded"))
@@ -155,7 +150,7 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
 def score_open_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Score orders that are not delivered yet with the saved model and write
     the flagged orders."""
-    model, fill, _ = _saved_or_trained(spark, root)
+    model, fill = _saved_or_trained(spark, root)
     rows = FE.order_features(featured_orders(RawTables(spark, root), statuses=OPEN_STATUSES))
     scored = M.predict_late(model, FE.impute(rows, fill)).select("order_id", "late_probability", "prediction")
     target = target or output_dir(spark, root, "open_order_scores")

@@ -110,7 +110,7 @@ def constrained_load(spark: SparkSession, root: str, target: str | None = None)
     concurrent Spark jobs. Each table is classified once and written once to
     ``<target>/tables/<table>``, partitioned by ``outcome``: the
     ``outcome=loaded`` partition is the clean table and ``outcome=quarantined``
-    holds the violating rows with their ``reason``. Returns one row per table
+    holds the violating rows with their ``reason`` and ``table_name``. Returns one row per table
     with its raw, loaded, quarantined and collapsed row counts.
     """
     t = RawTables(spark, root)
@@ -122,11 +122,11 @@ def constrained_load(spark: SparkSession, root: str, target: str | None = None)
         raw = t[spec.name]
         path = f"{target}/tables/{spec.name}"
         staged = _stage(spec, raw, loaded)
-        (staged.withColumn("outcome", F.when(F.col("_reason").isNull(), F.lit("loaded"))
-                                       .otherwise(F.lit("quarantined")))
-               .withColumnRenamed("_reason", "reason")
-               .write.mode("overwrite").partitionBy("outcome").parquet(path))
-        written = spark.read.parquet(path)
+        staged = (staged.withColumnRenamed("_reason", "reason").withColumn("table_name", F.lit(spec.name))
+                  .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("loaded"))
+                                          .otherwise(F.lit("quarantined"))))
+        staged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+        written = spark.read.schema(staged.schema).parquet(path)
         rows_in = F.lit(raw.count()).cast("long")
         counts = (written.agg(F.count_if(F.col("outcome") == "loaded").alias("rows_loaded"),
                               F.count_if(F.col("outcome") == "quarantined").alias("rows_quarantined"),

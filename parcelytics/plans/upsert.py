@@ -14,12 +14,26 @@ after a failure part-way through, leaves the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import delivery as D
+from ..operators.keep_one import keep_first
 from ..schemas import ORDER_COLUMNS, ORDER_REVIEWS, SHOP_ORDERS
 from ..sources.partitioned import PART, MonthPartitionedTable, month_key
 
 
+EVENT_DATES = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+               "order_delivered_customer_date")
+
+
+def latest_versions(orders: DataFrame) -> DataFrame:
+    """One row per ``order_id``: the one with the latest event, then the one
+    with the most events on record."""
+    seconds = F.unix_timestamp(F.greatest(*EVENT_DATES).cast("timestamp"))
+    events = sum((F.col(c).isNotNull().cast("int") for c in EVENT_DATES), F.lit(0))
+    return keep_first(orders, ["order_id"], [-F.coalesce(seconds, F.lit(-(1 << 40))), -events])
+
+
 def _empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -36,34 +50,36 @@ class OrdersTransformedStore:
 
     def merge(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
         """Merge a batch of order rows (upserted by ``order_id``) and review
-        rows (added to the pool) and return the updated table."""
-        orders = orders.select(ORDER_COLUMNS)
+        rows (added to the pool) and return the updated table.
+
+        The pool is replaced last. If a merge breaks off before that, merging
+        the batch again still finds which orders its reviews came from.
+        """
+        orders = latest_versions(orders.select(ORDER_COLUMNS))
         reviews = reviews.select(ORDER_REVIEWS.column_names)
 
-        # 1. the review pool: the batch's ids compete with their stored copies
+        # 1. the batch's review ids compete with their stored copies
         ids = reviews.select("review_id").distinct()
         contested = self.pool.snapshot(self.pool.stored().join(ids, "review_id", "left_semi"), "contested")
         winners = D.dedup_review_ids(contested.drop(PART).unionByName(reviews)) \
                    .withColumn(PART, month_key("review_creation_date"))
         pool_months = contested.select(PART).unionByName(winners.select(PART))
-        self.pool.replace_partitions(self.pool.in_months(pool_months).join(ids, "review_id", "left_anti")
-                                     .unionByName(winners))
 
         # 2. the orders to rebuild, and the months they live in
         touched = (orders.select("order_id").unionByName(reviews.select("order_id"))
                    .unionByName(contested.select("order_id")).distinct())
-        stored = self.table.stored()
-        kept = (stored.join(touched, "order_id", "left_semi").join(orders.select("order_id"), "order_id",
-                                                                   "left_anti")
-                      .select(ORDER_COLUMNS))
-        changed = kept.unionByName(orders)
-        pool_rows = self.pool.read().join(touched, "order_id", "left_semi")
-        rebuilt = D.orders_transformed(changed, pool_rows) \
+        stored_months = self.table.snapshot(
+            self.table.stored().join(touched, "order_id", "left_semi").select(PART).distinct(), "months")
+        kept = (self.table.in_months(stored_months).join(touched, "order_id", "left_semi")
+                .join(orders.select("order_id"), "order_id", "left_anti").select(ORDER_COLUMNS))
+        pool_rows = self.pool.stored().join(ids, "review_id", "left_anti").unionByName(winners).drop(PART)
+        rebuilt = D.orders_transformed(kept.unionByName(orders), pool_rows.join(touched, "order_id", "left_semi")) \
                    .withColumn(PART, month_key("order_purchase_timestamp"))
-        months = (stored.join(touched, "order_id", "left_semi").select(PART)
-                  .unionByName(rebuilt.select(PART)))
-        self.table.replace_partitions(self.table.in_months(months).join(touched, "order_id", "left_anti")
-                                      .unionByName(rebuilt))
+        months = stored_months.unionByName(orders.select(month_key("order_purchase_timestamp").alias(PART)))
+        self.table.replace_partitions(
+            self.table.in_months(months).join(touched, "order_id", "left_anti").unionByName(rebuilt), months)
+        self.pool.replace_partitions(
+            self.pool.in_months(pool_months).join(ids, "review_id", "left_anti").unionByName(winners), pool_months)
         return self.current()
 
     def build(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:

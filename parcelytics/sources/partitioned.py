@@ -4,8 +4,10 @@ Incremental jobs (upserts, streaming sinks) replace only the partitions a
 batch touches. The new contents of those partitions are first written to a
 staging folder inside the table folder (hidden from readers by its leading
 underscore), then moved in with Spark's dynamic partition overwrite, which
-replaces exactly the partitions present in the written data. The staging copy
-is needed because Spark will not overwrite files that the same plan reads.
+replaces exactly the partitions present in the written data. A partition that is
+left without rows gets one marker row, which readers skip, so that its old rows
+go as well. The staging copy is needed because Spark will not overwrite files
+that the same plan reads.
 
 Recent batches touch recent months, so a merge rewrites a small slice of the
 table instead of all of it, and month filters prune partitions on read.
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PART = "month_key"
+LIVE = "is_live"  # false for the marker row of a month without rows
 
 
 def month_key(ts) -> Column:
@@ -32,24 +35,30 @@ class MonthPartitionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self._stored_schema = T.StructType(list(schema.fields) + [T.StructField(PART, T.IntegerType())])
+        self._stored_schema = T.StructType(list(schema.fields) + [
+            T.StructField(LIVE, T.BooleanType()), T.StructField(PART, T.IntegerType())])
 
     def stored(self) -> DataFrame:
         """All rows with their partition key; empty if nothing is stored yet."""
         try:
-            return self.spark.read.schema(self._stored_schema).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self._stored_schema)
+            rows = self.spark.read.schema(self._stored_schema).parquet(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            rows = self.spark.createDataFrame([], self._stored_schema)
+        return rows.where(LIVE).drop(LIVE)
 
     def read(self) -> DataFrame:
         return self.stored().select(self.schema.fieldNames())
 
     def in_months(self, keys: DataFrame) -> DataFrame:
         """Stored rows of the partitions listed in ``keys`` (a ``month_key``
-        column); the NULL month counts like any other."""
-        stored = self.stored()
-        wanted = keys.select(F.col(PART).alias("_k")).distinct()
-        return stored.join(wanted, stored[PART].eqNullSafe(wanted["_k"]), "left_semi")
+        column); the NULL month counts like any other. The list of months is
+        short at any data size, and as a filter it keeps Spark from reading
+        other partitions."""
+        months = [r[PART] for r in keys.select(PART).distinct().collect()]
+        known = F.col(PART).isin([m for m in months if m is not None])
+        return self.stored().where(known | F.col(PART).isNull() if None in months else known)
 
     def snapshot(self, rows: DataFrame, name: str) -> DataFrame:
         """Write ``rows`` beside the table (hidden from its readers) and read
@@ -59,11 +68,18 @@ class MonthPartitionedTable:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, months: DataFrame | None = None) -> None:
         """Make ``rows`` (with ``month_key``) the whole content of the
-        partitions they fall in; other partitions stay as they are."""
+        partitions they fall in and of those listed in ``months``; other
+        partitions stay as they are."""
         staging = f"{self.path}/_staging"
-        rows.select(self._stored_schema.fieldNames()).write.mode("overwrite").parquet(staging)
+        names = self._stored_schema.fieldNames()
+        rows = rows.withColumn(LIVE, F.lit(True)).select(names)
+        if months is not None:
+            markers = months.select(PART).distinct().select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema], F.lit(False).alias(LIVE), PART)
+            rows = rows.unionByName(markers)
+        rows.write.mode("overwrite").parquet(staging)
         staged = self.spark.read.schema(self._stored_schema).parquet(staging)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(PART).parquet(self.path))

@@ -61,9 +61,11 @@ def orders_transformed_stream(orders: DataFrame, reviews: DataFrame, store_path:
     def merge(batch: DataFrame, batch_id: int) -> None:
         # a replayed batch merges again, which leaves the same table
         batch = batch.persist()
-        store.merge(batch.where(F.col("_kind") == "order").select(ORDER_COLUMNS),
-                    batch.where(F.col("_kind") == "review").select(REVIEW_COLUMNS))
-        batch.unpersist()
+        try:
+            store.merge(batch.where(F.col("_kind") == "order").select(ORDER_COLUMNS),
+                        batch.where(F.col("_kind") == "review").select(REVIEW_COLUMNS))
+        finally:
+            batch.unpersist()
 
     return _start(tagged_orders.unionByName(tagged_reviews), merge, checkpoint, "append", trigger)
 
@@ -90,7 +92,7 @@ def review_dedup_stream(reviews: DataFrame, table_path: str, checkpoint: str,
         old = table.snapshot(table.stored().join(ids, "review_id", "left_semi").select(PART), "old_months")
         new = batch.withColumn(PART, month_key("review_creation_date"))
         months = old.unionByName(new.select(PART))
-        table.replace_partitions(table.in_months(months).join(ids, "review_id", "left_anti").unionByName(new))
+        table.replace_partitions(table.in_months(months).join(ids, "review_id", "left_anti").unionByName(new), months)
 
     return _start(updates, upsert, checkpoint, "update", trigger)
 
