@@ -28,7 +28,7 @@ class PrefixCounter:
     """Token counts of words' prefixes, remembered for repeated words.
     ``remember`` bounds the words and token pairs kept in memory."""
 
-    def __init__(self, bpe: ByteBpe, remember: int = 300_000):
+    def __init__(self, bpe: ByteBpe, remember: int = 200_000):
         self.bpe, self.remember = bpe, remember
         self.spaces = {chr(c) for c in np.flatnonzero(character_classes() == SPACE)}
         specials = {*bpe.special.values()}
@@ -45,7 +45,7 @@ class PrefixCounter:
         key = left * self.bpe.size + right
         known = self.beside.get(key)
         if known is None:
-            if len(self.beside) >= 4 * self.remember:
+            if len(self.beside) >= 2 * self.remember:
                 self.beside.clear()
             ids = self.bpe.byte_ids[list(self.bpe.token_bytes[left] + self.bpe.token_bytes[right])].tolist()
             while len(ids) > 2:
@@ -146,7 +146,7 @@ def prefix_token_counts(docs: DataFrame, text_col: str = "text", into: str = "pr
         counter = PrefixCounter(bpe)
         for batch in batches:
             at = 0
-            for part in text_slices(batch.column(text_col), 1 << 20):
+            for part in text_slices(batch.column(text_col)):
                 texts = [t or "" for t in part.to_pylist()]
                 plain = iter(counter.count_texts([t for t in texts if not any(s in t for s in bpe.special)]))
                 tables = [counter.count_with_specials(t) if any(s in t for s in bpe.special) else next(plain)

@@ -34,7 +34,10 @@ def ngrams(texts: list[str], length: int) -> tuple[np.ndarray, np.ndarray]:
     for i in range(length):
         hashes = hashes * MULTIPLIER + chars[i:i + len(hashes)]
     text = np.repeat(np.arange(len(texts)), sizes)[:len(hashes)]
-    inside = np.arange(len(hashes)) <= (np.cumsum(sizes) - length)[text]
+    inside = np.ones(len(chars), bool)  # not reaching into the next text
+    for i in range(1, length):
+        inside[np.cumsum(sizes) - i] = False
+    inside = inside[:len(hashes)]
     return ((hashes * MULTIPLIER) >> np.uint64(64 - BITS)).astype(np.int64)[inside], text[inside]
 
 
@@ -107,17 +110,20 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     grams, ratios = np.array([r.gram for r in chosen]), np.array([r.ratio for r in chosen])
     model = Model(grams, length, ratios, 0.0)
 
-    @F.arrow_udf("array<double>")
-    def scaled(texts: pa.Array) -> pa.Array:
-        table = np.zeros((len(texts), len(ratios)))
-        at = 0
-        for part in text_slices(texts):
-            text, feature = model.present(part.to_pylist())
-            table[at + text, feature] = ratios[feature]
-            at += len(part)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(ratios), pa.int32()), pa.array(table.ravel()))
-
-    vectors = rows.select("label", array_to_vector(scaled("text")).alias("features"))
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in text_slices(batch.column("text")):
+                table = np.zeros((len(part), len(ratios)))
+                text, feature = model.present(part.to_pylist())
+                table[text, feature] = ratios[feature]
+                ends = pa.array(np.arange(len(part) + 1) * len(ratios), pa.int32())
+                yield pa.RecordBatch.from_arrays([batch.column("label").slice(at, len(part)),
+                                                  pa.ListArray.from_arrays(ends, pa.array(table.ravel()))], ["label", "scaled"])
+                at += len(part)
+
+    vectors = rows.select("label", "text").mapInArrow(scale, "label int, scaled array<double>").select(
+        "label", array_to_vector("scaled").alias("features"))
     fitted = LogisticRegression(regParam=0.01, maxIter=50, standardization=False, labelCol="label").fit(vectors)
     return Model(grams, length, ratios * fitted.coefficients.toArray(), float(fitted.intercept))
 
