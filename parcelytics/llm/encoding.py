@@ -25,6 +25,9 @@ from .lexicon import Lexicon, build_lexicon, to_file_bytes
 from .words import binary_parts, split_words, text_slices
 
 
+SLICE_BYTES = 1 << 19  # of text encoded at once; more of it repeats more words
+
+
 def frequent_words(docs: DataFrame, text_col: str, limit: int) -> list[str]:
     """The corpus's ``limit`` most frequent runs of letters, each with its
     leading space; ties in alphabetical order."""
@@ -90,7 +93,7 @@ def encode(docs: DataFrame, text_col: str = "text", into: str = "token_ids", voc
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = mapped_lexicon(name)
         for texts in batches:
-            parts = [encode_texts([t or "" for t in x.to_pylist()], bpe, lexicon) for x in text_slices(texts)]
+            parts = [encode_texts([t or "" for t in x.to_pylist()], bpe, lexicon) for x in text_slices(texts, SLICE_BYTES)]
             yield pa.concat_arrays(parts or [pa.array([], pa.list_(pa.int32()))])
 
     return docs.withColumn(into, token_ids(F.col(text_col)))

@@ -71,8 +71,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     rates = source_rates(docs, source_col, text_col, weights, smoothing, epochs)
     key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     columns = [docs[c] for c in docs.columns if c != copy_col]
-    mixed = docs.join(rates.withColumnRenamed("source", "__source"), docs[source_col].eqNullSafe(F.col("__source")))
-    copies = mixed.select(*columns, key.alias("__key"), poisson(F.col("rate"), key).alias("__count"))
+    mixed = docs.join(rates.toDF("__source", "__rate"), docs[source_col].eqNullSafe(F.col("__source")))
+    copies = mixed.select(*columns, key.alias("__key"), poisson(F.col("__rate"), key).alias("__count"))
     copies = copies.where("__count > 0").withColumn(copy_col, F.explode(F.sequence(F.lit(1), F.col("__count"))))
     order = F.xxhash64(F.lit("order"), "__key", copy_col)
     return copies.withColumn("__order", order).repartition("__order").sortWithinPartitions("__order").drop(

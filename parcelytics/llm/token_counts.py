@@ -146,7 +146,7 @@ def prefix_token_counts(docs: DataFrame, text_col: str = "text", into: str = "pr
         counter = PrefixCounter(bpe)
         for batch in batches:
             at = 0
-            for part in text_slices(batch.column(text_col)):
+            for part in text_slices(batch.column(text_col), 1 << 19):
                 texts = [t or "" for t in part.to_pylist()]
                 plain = iter(counter.count_texts([t for t in texts if not any(s in t for s in bpe.special)]))
                 tables = [counter.count_with_specials(t) if any(s in t for s in bpe.special) else next(plain)

@@ -126,7 +126,7 @@ def split_words(texts: list[str], special: tuple[str, ...] = ()) -> Words:
     return Words(data, starts, np.diff(np.append(starts, len(data))), text_ends)
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 1 << 20):
+def text_slices(texts: pa.Array, max_bytes: int = 1 << 18):
     """Cut an Arrow string array into slices of at most ``max_bytes`` of text
     (a single longer text is a slice of its own), so that what a task holds
     at once does not depend on the size of Spark's batches."""
