@@ -49,6 +49,11 @@ def words(text_col: str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
 
 
+def word_count(text_col: str) -> Column:
+    """The number of ``words``; for that, case does not matter."""
+    return F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+
+
 def template_pairs(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
     """Word pairs of the templates with their positions; as small as the list
     of templates."""
@@ -73,9 +78,9 @@ def find_licences(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + L
     NULL, empty and one-word texts have none, and repeated rows count once.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), words(text_col).alias("words"))
-    pairs = F.transform(F.sequence(F.lit(0), F.size("words") - 2),
-                        lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1)))
-    votes = texts.where(F.size("words") > 1).select("*", F.posexplode(pairs).alias("at", "pair"))
+    pairs = F.when(F.size("words") > 1, F.transform(
+        F.sequence(F.lit(0), F.size("words") - 2), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1))))
+    votes = texts.select("*", F.posexplode(pairs).alias("at", "pair"))
     known = F.broadcast(template_pairs(docs.sparkSession, templates))
     votes = votes.join(known, "pair").where(
         (F.get("words", F.col("at")) == F.col("first")) & (F.get("words", F.col("at") + 1) == F.col("second")))
@@ -114,7 +119,7 @@ def licence_summary(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.count(base).alias("n_base"), F.min(base).alias("first_word"), F.max(base).alias("last_word"),
         F.collect_set(F.when(F.col("exact"), F.col("label"))).alias("base_labels"),
         F.collect_set("label").alias("labels"), F.max("covered").alias("score"))
-    rows = docs.select(F.col(id_col).alias("__id"), F.xxhash64(text_col).alias("__key"), F.size(words(text_col)).alias("n"))
+    rows = docs.select(F.col(id_col).alias("__id"), F.xxhash64(text_col).alias("__key"), word_count(text_col).alias("n"))
     same = F.col("__id").eqNullSafe(F.col("id")) & (F.col("__key") == F.col("text_key"))
     joined = lambda c: F.coalesce(F.array_join(F.sort_array(c), ","), F.lit("")).alias(c)
     return rows.join(found, same, "left").select(
