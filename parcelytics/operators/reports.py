@@ -287,3 +287,27 @@ def delay_by_distance_band(order_distance: DataFrame, orders: DataFrame, band_km
                     "delivered_orders", "late_orders",
                     _share(F.col("late_orders"), F.col("delivered_orders")).alias("late_share"),
                     "avg_delay_days"))
+
+
+def repeat_purchase_by_lateness(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Share of delivered orders whose shopper bought again after the delivery,
+    for late and on-time orders.
+
+    Only each shopper's latest purchase matters. An order that is itself the
+    latest one has no other after it, unless its delivery is dated before its
+    purchase; then the latest of the shopper's other orders decides.
+    """
+    bought = orders.join(customers.select("customer_id", F.col("customer_unique_id").alias("shopper")), "customer_id")
+    purchase = F.struct(F.col("order_purchase_timestamp").alias("at"), F.col("order_id").alias("id"))
+    dated = bought.where("order_purchase_timestamp IS NOT NULL").select("shopper", purchase.alias("purchase"))
+    latest = dated.groupBy("shopper").agg(F.max("purchase").alias("latest"))
+    others = dated.join(latest, "shopper").where("purchase.id != latest.id").groupBy("shopper").agg(
+        F.max("purchase.at").alias("other"))
+    done = bought.where(delivered() & F.col("order_delivered_customer_date").isNotNull()).select(
+        "shopper", "order_id", F.col("order_delivered_customer_date").alias("arrived"),
+        (late_label() == 1).alias("is_late"))
+    next_at = F.when(F.col("latest.id") == F.col("order_id"), F.col("other")).otherwise(F.col("latest.at"))
+    return (done.join(latest, "shopper", "left").join(others, "shopper", "left")
+                .groupBy("is_late")
+                .agg(F.count(F.lit(1)).alias("delivered_orders"), F.count_if(next_at > F.col("arrived")).alias("followed_orders"))
+                .withColumn("repeat_share", _share(F.col("followed_orders"), F.col("delivered_orders"))))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import delivery as D
+from ..operators import payments as P
 from ..operators import reports as R
 from ..schemas import ORDER_COLUMNS, REPORT_ORDER, TABLES
 from ..sources import replace_table
@@ -173,6 +174,16 @@ def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
     return R.late_delivery_causes(t["shop_orders"], t["order_items"])
 
 
+def repeat_purchase_by_lateness(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return R.repeat_purchase_by_lateness(t["shop_orders"], t["customers"])
+
+
+def payment_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return P.payment_mismatches(t["shop_orders"], t["order_items"], t["order_payments"])
+
+
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
     return R.table_shape(RawTables(spark, root).subset(REPORT_ORDER))
 
@@ -365,3 +376,22 @@ FROM base LEFT JOIN per_order p ON base.order_id = p.order_id GROUP BY customer_
 TABLE_SHAPE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST({len(TABLES[name].columns)} AS INTEGER) "
     f"AS column_count FROM {name}" for name in REPORT_ORDER)
+
+PAYMENT_MISMATCHES_SQL = """WITH charged AS (
+  SELECT order_id, sum(coalesce(price, 0) + coalesce(freight_value, 0)) AS charged
+  FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id),
+paid AS (SELECT order_id, sum(coalesce(payment_value, 0)) AS paid FROM order_payments GROUP BY order_id),
+totals AS (SELECT order_id, coalesce(charged, 0) AS charged, coalesce(paid, 0) AS paid
+           FROM charged FULL JOIN paid USING (order_id))
+SELECT t.order_id, o.order_status, charged, paid, paid - charged AS difference
+FROM totals t LEFT JOIN shop_orders o ON t.order_id = o.order_id WHERE charged <> paid"""
+
+REPEAT_PURCHASE_BY_LATENESS_SQL = f"""WITH bought AS (
+  SELECT o.*, c.customer_unique_id AS shopper FROM shop_orders o JOIN customers c ON o.customer_id = c.customer_id),
+done AS (SELECT {LATE_LABEL_EXPR} = 1 AS is_late,
+           EXISTS (SELECT 1 FROM bought n WHERE n.shopper = o.shopper AND n.order_id <> o.order_id
+                   AND n.order_purchase_timestamp > o.order_delivered_customer_date) AS followed
+         FROM bought o WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL)
+SELECT is_late, count(*) AS delivered_orders, count(*) FILTER (WHERE followed) AS followed_orders,
+  count(*) FILTER (WHERE followed) / count(*) AS repeat_share
+FROM done GROUP BY is_late"""

@@ -33,6 +33,8 @@ PAIRS = [
     (delivery.score_by_delay_days, delivery.SCORE_BY_DELAY_DAYS_SQL),
     (delivery.seller_late_rates, delivery.SELLER_LATE_RATES_SQL),
     (delivery.customer_state_late_rates, delivery.CUSTOMER_STATE_LATE_RATES_SQL),
+    (delivery.payment_mismatches, delivery.PAYMENT_MISMATCHES_SQL),
+    (delivery.repeat_purchase_by_lateness, delivery.REPEAT_PURCHASE_BY_LATENESS_SQL),
     (delivery.table_shape, delivery.TABLE_SHAPE_SQL),
     (geography.zip_centroids, geography.ZIP_CENTROIDS_SQL),
     (geography.coord_in_bounds, geography.COORD_IN_BOUNDS_SQL),
