@@ -149,3 +149,20 @@ def classification_report(df: DataFrame, label: str = "is_late", prediction: str
                          weighted(lambda k: f1(F.col(f"p{k}"), F.col(f"r{k}"))).alias("f1"),
                          F.col("n").alias("support")))
     return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def alert_thresholds(scored: DataFrame, thresholds=tuple(range(5, 100, 5)), label: str = "is_late",
+                     probability: str = "late_probability") -> DataFrame:
+    """What flagging orders from each threshold on (in percent) would catch.
+
+    One pass counts for all thresholds. ``precision`` is NULL where nothing is
+    flagged, ``recall`` where no order is late.
+    """
+    late = F.col(label) == 1
+    counts = [F.struct(F.lit(t / 100).cast("decimal(3,2)").alias("threshold"),
+                       F.count_if(F.col(probability) >= t / 100).alias("flagged_orders"),
+                       F.count_if((F.col(probability) >= t / 100) & late).alias("late_flagged")) for t in thresholds]
+    rows = scored.agg(F.count_if(late).alias("late"), F.array(*counts).alias("rows")).select("late", F.inline("rows"))
+    hit = F.col("late_flagged").cast("double")
+    return rows.select("threshold", "flagged_orders", "late_flagged", F.try_divide(hit, F.col("flagged_orders")).alias("precision"),
+                       F.try_divide(hit, F.col("late")).alias("recall"))

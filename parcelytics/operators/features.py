@@ -70,14 +70,14 @@ def impute(df: DataFrame, fill_value: float | None, column: str = "distance_km")
     return df.withColumn(column, F.coalesce(F.col(column), fill)).withColumn("fill_value", fill)
 
 
-def order_features(featured: DataFrame) -> DataFrame:
-    """Model-ready columns with their stored types."""
+def order_features(featured: DataFrame, *more: str) -> DataFrame:
+    """Model-ready columns with their stored types, and any ``more`` columns."""
     return featured.select(
         "order_id", "is_late",
         F.col("price").cast("double").alias("price"),
         F.col("freight_value").cast("double").alias("freight_value"),
         *MEASURES, "estimated_delivery_days", "purchase_dayofweek", "purchase_month", "same_state",
-        F.col("distance_km").cast("double").alias("distance_km"),
+        F.col("distance_km").cast("double").alias("distance_km"), *more,
     )
 
 

@@ -6,6 +6,7 @@ together under the shared folder; scoring jobs load them from there.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -17,6 +18,7 @@ from ..functions import late_label
 from ..operators import evaluation as E
 from ..operators import features as FE
 from ..operators import model as M
+from ..operators.quantiles import exact_quantiles
 from .common import RawTables, materialize, output_dir, store_reports
 from .features import build_order_features, delivered_item_facts, featured_orders
 
@@ -87,6 +89,60 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
     return train_and_evaluate(spark, root).predictions
 
 
+def late_alert_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """Caught late orders and false alarms by alert threshold, on the hold-out."""
+    run = train_and_evaluate(spark, root)
+    return E.alert_thresholds(M.predict_late(run.model, run.split.where(F.col("split") == "test")))
+
+
+@dataclass
+class Backtest:
+    predictions: DataFrame  # held-out orders with their label and prediction
+    report: DataFrame       # precision, recall, F1, support
+    baseline: DataFrame     # accuracy of always predicting the most common class
+
+
+def purchase_cut(features: DataFrame, share: float) -> int | None:
+    """The earliest purchase time, in microseconds since 1970, up to which at
+    least ``share`` of the dated orders were bought; None if none is dated."""
+    at = features.select(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"),
+                                          F.col("order_purchase_timestamp")).alias("at")).where("at IS NOT NULL")
+    dated = at.count()
+    if not dated:
+        return None
+    rank = math.ceil(share * dated - 1e-9) - 1
+    # the quantile that falls on a value; rounding undoes interpolation errors
+    return round(exact_quantiles(at, "at", [rank / max(dated - 1, 1)])[0])
+
+
+def backtest(spark: SparkSession, root: str, train_share: float = 0.8, num_trees: int = 100, max_depth: int = 10,
+             seed: int = 42) -> Backtest:
+    """Train on the earlier orders and predict the later ones.
+
+    Orders without a purchase time train. Missing distances get the median of
+    the training orders, so nothing about held-out orders enters the model.
+    """
+    folder = output_dir(spark, root, "backtest")
+    featured = featured_orders(RawTables(spark, root))
+    rows = materialize(FE.order_features(featured, "order_purchase_timestamp"), f"{folder}/features")
+    cut = purchase_cut(rows, train_share)
+    at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("order_purchase_timestamp"))
+    later = F.coalesce(at > F.lit(cut).cast("long"), F.lit(False))
+    fill = FE.median_fill_value(rows.where(~later))
+    train, test = (FE.impute(rows.where(part), fill) for part in (~later, later))
+    fitted = M.train_late_classifier(E.with_class_weights(train, E.balanced_class_weights(train)),
+                                     num_trees=num_trees, max_depth=max_depth, seed=seed)
+    predictions = materialize(M.predict_late(fitted, test).select(
+        "order_id", "is_late", "distance_km", "fill_value", "late_probability", "prediction"), f"{folder}/predictions")
+    return Backtest(predictions, **store_reports(spark, root, "late_model_backtest", {
+        "report": E.classification_report(predictions), "baseline": E.majority_baseline(predictions)}))
+
+
+def late_model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """The latest fifth of the orders, predicted from the earlier ones."""
+    return backtest(spark, root).predictions
+
+
 def _saved_or_trained(spark: SparkSession, root: str) -> tuple[PipelineModel, float | None]:
     """The saved model, training one if none is stored yet."""
     try:
