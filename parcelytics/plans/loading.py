@@ -7,11 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.delivery import orders_transformed
 from ..schemas import LOAD_ORDER
-from ..sources import read_csv_table
+from ..sources import read_csv_table, replace_table
+from ..sources.csv import PLAIN, WITH_HEADER, CsvLayout
+from .quality import constrained_load, loaded_table
 
 
-def load_csv_tables(spark: SparkSession, csv_root: str, target: str) -> DataFrame:
+def load_csv_tables(spark: SparkSession, csv_root: str, target: str, layout: CsvLayout = PLAIN) -> DataFrame:
     """Load ``<csv_root>/<table>`` for each of the nine tables, parents first.
 
     Values are bound by position to the declared schema; a value that does
@@ -21,7 +24,7 @@ def load_csv_tables(spark: SparkSession, csv_root: str, target: str) -> DataFram
     """
     parts = []
     for spec in LOAD_ORDER:
-        df = read_csv_table(spark, f"{csv_root.rstrip('/')}/{spec.name}", spec.name)
+        df = read_csv_table(spark, f"{csv_root.rstrip('/')}/{spec.name}", spec.name, layout=layout)
         path = f"{target.rstrip('/')}/{spec.name}.parquet"
         df.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
@@ -29,3 +32,17 @@ def load_csv_tables(spark: SparkSession, csv_root: str, target: str) -> DataFram
                            .select(F.lit(spec.name).alias("table_name"), "row_count",
                                    F.lit(len(stored.columns)).alias("column_count")))
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def rebuild_from_csv(spark: SparkSession, csv_root: str, target: str, layout: CsvLayout = WITH_HEADER) -> DataFrame:
+    """Everything from CSV exports to the table of transformed orders.
+
+    Under ``target``, ``raw`` holds the typed tables, ``checked`` those that
+    meet the schema's constraints and the quarantined rows with their reasons,
+    and ``orders_transformed`` the result, which is returned as stored.
+    """
+    target = target.rstrip("/")
+    load_csv_tables(spark, csv_root, f"{target}/raw", layout)
+    constrained_load(spark, f"{target}/raw", f"{target}/checked")
+    orders, reviews = (loaded_table(spark, f"{target}/checked", name) for name in ("shop_orders", "order_reviews"))
+    return replace_table(orders_transformed(orders, reviews), f"{target}/orders_transformed")[0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality as Q
 from ..operators.delivery import dedup_review_ids as dedup_reviews
-from ..schemas import LOAD_ORDER, REPORT_ORDER, TableSpec
+from ..schemas import LOAD_ORDER, REPORT_ORDER, TABLES, TableSpec
 from .common import RawTables, materialize, output_dir
 
 KEYED = [n for n in REPORT_ORDER if n != "geolocation"]
@@ -143,6 +143,13 @@ def constrained_load(spark: SparkSession, root: str, target: str | None = None)
     return materialize(out, f"{target}/summary")
 
 
+def loaded_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The clean rows of one table of a constrained load."""
+    schema = f"{', '.join(f'{c.name} {c.dtype.simpleString()}' for c in TABLES[name].columns)}, outcome string"
+    stored = spark.read.schema(schema).parquet(f"{target}/tables/{name}")
+    return stored.where(F.col("outcome") == "loaded").drop("outcome")
+
+
 def quarantined_rows(spark: SparkSession, target: str) -> DataFrame:
     """Every quarantined row of a constrained load: table, reason and the row as JSON."""
     parts = []

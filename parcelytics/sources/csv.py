@@ -1,12 +1,14 @@
-"""Headerless CSV exports of the raw tables.
+"""CSV exports of the raw tables.
 
-Format: comma separated, no header, columns in schema order, fields quoted
-with doubled inner quotes where needed, NULL as an empty unquoted field and
-the empty string as ``""``.
+Format: comma separated, columns in schema order, fields quoted with doubled
+inner quotes where needed, NULL as an empty unquoted field and the empty string
+as ``""``. ``CsvLayout`` says what differs between exports.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import TABLES
@@ -16,24 +18,39 @@ from ..schemas import TABLES
 # keeps "" as an empty string while an unquoted empty field stays NULL.
 _NULL_MARKER = "\u0000"
 
-# Tables whose free text may hold quoted line breaks. A multi-line CSV file
-# cannot be split between tasks, so only these pay that price.
-MULTILINE_TABLES = frozenset({"order_reviews"})
+
+@dataclass(frozen=True)
+class CsvLayout:
+    """``header``: every file starts with the column names, which must be those
+    of the schema. ``timestamp_format``: a Spark pattern, or None for ISO dates
+    and times with a blank or a ``T`` between them and any fraction.
+    ``multiline``: the tables whose text may hold quoted line breaks. One task
+    reads such a file whole, so export these tables as many files."""
+
+    header: bool = False
+    timestamp_format: str | None = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
+    multiline: frozenset[str] = frozenset({"order_reviews"})
+
+
+PLAIN = CsvLayout()
+WITH_HEADER = CsvLayout(header=True, timestamp_format=None, multiline=frozenset(TABLES))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, fail_fast: bool = True) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, fail_fast: bool = True,
+                   layout: CsvLayout = PLAIN) -> DataFrame:
     """Read one exported table with its declared schema, bound by position."""
+    timestamps = {"timestampNTZFormat": layout.timestamp_format} if layout.timestamp_format else {}
     return (spark.read.schema(TABLES[name].schema)
-            .option("header", "false")
+            .option("header", layout.header)
             .option("quote", '"')
             .option("escape", '"')
             .option("nullValue", _NULL_MARKER)
-            .option("multiLine", str(name in MULTILINE_TABLES).lower())
+            .option("multiLine", name in layout.multiline)
             .option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
-            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-            .option("enforceSchema", "true")
+            .options(**timestamps)
+            .option("enforceSchema", not layout.header)
             .csv(path))
 
 
