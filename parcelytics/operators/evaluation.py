@@ -1,10 +1,9 @@
 """Hold-out split and evaluation of a binary classifier.
 
-``stratified_split`` draws an exact, seeded, repeatable hold-out per class.
-A window ``partitionBy(label)`` would send the majority class (about 92% of
-rows) to one task, so rows are ranked inside (label, hash-bucket) groups
-instead, and per-bucket counts -- a table of at most classes x buckets rows --
-turn those local ranks into class-wide ranks.
+``stratified_split`` draws an exact, seeded, repeatable hold-out per class. It
+counts rows by class and hash bucket and takes whole buckets; only in the one
+bucket per class where the hold-out ends are rows put in order. So the split
+itself is a projection that shuffles nothing.
 """
 
 from __future__ import annotations
@@ -31,32 +30,29 @@ def _test_quota(counts: dict[int, int], test_fraction: float) -> dict[int, int]:
 def stratified_split(df: DataFrame, label: str = "is_late", key: str = "order_id",
                      test_fraction: float = 0.2, seed: int = 42, buckets: int = 4096) -> DataFrame:
     """Add ``split`` ('train' or 'test'): per class, the rows with the
-    smallest seeded hash of ``key`` form the hold-out."""
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    keyed = df.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
-    per_bucket = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    smallest seeded hash of ``key``, which must be unique, form the hold-out."""
+    hashed = F.xxhash64(F.lit(seed), F.col(key))
+    bucket = F.pmod(hashed, F.lit(buckets))
+    sizes: dict[int, dict[int, int]] = {}
     # classes x buckets rows at most, whatever the data size
-    rows = per_bucket.collect()
-    counts: dict[int, int] = {}
-    for r in rows:
-        counts[r[label]] = counts.get(r[label], 0) + r["_n"]
-    quota = _test_quota(counts, test_fraction)
-    # Within a class, order buckets by the bucket number and rows by hash then
-    # key; a row's class-wide rank is the rows in earlier buckets plus its rank
-    # inside its own bucket.
-    offsets = []
-    running: dict[int, int] = {}
-    for r in sorted(rows, key=lambda r: (r[label] is None, r[label], r["_b"])):
-        offsets.append((r[label], r["_b"], running.get(r[label], 0), quota.get(r[label], 0)))
-        running[r[label]] = running.get(r[label], 0) + r["_n"]
-    spark = df.sparkSession
-    offs = spark.createDataFrame(offsets, f"{label} int, _b bigint, _offset bigint, _quota bigint")
-    w = Window.partitionBy(label, "_b").orderBy("_h", key)
-    ranked = keyed.withColumn("_r", F.row_number().over(w))
-    return (ranked.join(F.broadcast(offs), [label, "_b"], "left")
-                  .withColumn("split", F.when(F.col("_offset") + F.col("_r") <= F.col("_quota"), F.lit("test"))
-                                        .otherwise(F.lit("train")))
-                  .drop("_h", "_b", "_r", "_offset", "_quota"))
+    for r in df.groupBy(label, bucket.alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect():
+        sizes.setdefault(r[label], {})[r["_b"]] = r["_n"]
+    held_out = F.lit(False)
+    for value, wanted in _test_quota({k: sum(s.values()) for k, s in sizes.items()}, test_fraction).items():
+        edge = buckets  # the first bucket that is not held out whole
+        for b, n in sorted(sizes[value].items()):
+            if n > wanted:
+                edge = b
+                break
+            wanted -= n
+        of_class, chosen = F.col(label) == value, bucket < edge
+        if edge < buckets and wanted:
+            last = (df.where(of_class & (bucket == edge)).select(hashed.alias("h"), F.col(key).alias("k"))
+                      .orderBy("h", "k").offset(wanted - 1).first())
+            up_to_last = (hashed < last["h"]) | ((hashed == last["h"]) & (F.col(key) <= last["k"]))
+            chosen = chosen | ((bucket == edge) & up_to_last)
+        held_out = held_out | (of_class & chosen)
+    return df.withColumn("split", F.when(held_out, F.lit("test")).otherwise(F.lit("train")))
 
 
 def class_balance(split: DataFrame, label: str = "is_late") -> DataFrame:
