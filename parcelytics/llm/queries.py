@@ -68,9 +68,11 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents in eight shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit(""))
     return shard_documents(documents(spark, root), shards=8).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long"),
-        F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", (F.octet_length(text) + F.lit(1).cast("long")).alias("size"),
+        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
+        F.col("slot").cast("long"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def held_out(id_col: str = "doc_id"):

@@ -31,7 +31,7 @@ class Boundary:
 
 
 def _digit(n: int) -> Column:
-    word = F.col("text_key" if n < 8 else "row_key")
+    word = F.col("__text_key" if n < 8 else "__row_key")
     return F.shiftrightunsigned(word, 56 - 8 * (n % 8)).bitwiseAND(255)
 
 
@@ -48,7 +48,7 @@ def _from(digits: tuple[int, ...]) -> Column:
 
 
 def find_boundaries(rows: DataFrame, shards: int, tolerance: float, group_tolerance: float) -> list[tuple[int, ...]]:
-    """Keys that cut ``rows`` (``size``, ``text_key``, ``row_key``) into
+    """Keys that cut ``rows`` (``size``, ``__text_key``, ``__row_key``) into
     ``shards`` ranges of nearly equal size. Each pass reads the rows once and
     returns at most 256 sums for each boundary still open."""
     total = rows.agg(F.sum("size")).first()[0] or 0
@@ -87,28 +87,30 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     none. A shard's end misses its aim by at most the share ``tolerance`` of a
     shard, or by half a row. Equal texts share a shard, unless keeping them
     together would miss the aim by more than ``group_tolerance``: then the
-    boundary goes through the group. Returns one row for each input row: the
-    id, ``size``, ``text_crc32``, ``shard`` and ``slot``, the row's place in
-    its shard, counted from 0 without gaps. Repeated rows have a slot each. An
-    empty table gives an empty result.
+    boundary goes through the group. Returns every input row with all its
+    columns, ``shard`` and ``slot``, the row's place in its shard, counted from
+    0 without gaps; columns of these names are replaced. Repeated rows have a
+    slot each. An empty table gives an empty result. ``docs`` is read twice and
+    must have the same rows each time.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
+    keys = {"__text_key": F.xxhash64(text), "__row_key": F.xxhash64(F.lit("row"), id_col)}
     rows = settled(docs.select(
-        F.col(id_col).alias("id"), (F.octet_length(text) + F.lit(1).cast("long")).alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("text_key"),
-        F.xxhash64(F.lit("row"), id_col).alias("row_key")))
+        (F.octet_length(text) + F.lit(1).cast("long")).alias("size"), *(key.alias(name) for name, key in keys.items())))
     shard = F.lit(0)
     for digits in find_boundaries(rows, shards, tolerance, group_tolerance):
         shard = shard + _from(digits).cast("int")
 
     # Slots are numbered in cells of bounded size; a cell's first slot is the
-    # number of rows in the shard's cells before it.
+    # number of rows in the shard's cells before it. Cells are counted on the
+    # keys alone, so that whole rows are exchanged only once.
     cells = -(-rows.count() // (shards * cell_rows)) or 1
-    placed = rows.select("*", shard.alias("shard"), F.pmod("row_key", F.lit(cells)).alias("cell"))
-    counts = placed.groupBy("shard", "cell").count()
-    before = counts.select("shard", "cell", F.expr(
-        "sum(count) OVER (PARTITION BY shard ORDER BY cell) - count").alias("before"))
-    ranked = placed.withColumn("place", F.expr(
-        "row_number() OVER (PARTITION BY shard, cell ORDER BY text_key, row_key)"))
-    return ranked.join(before, ["shard", "cell"]).select(
-        F.col("id").alias(id_col), "size", "text_crc32", "shard", (F.col("before") + F.col("place") - 1).alias("slot"))
+    place = {"__shard": shard, "__cell": F.pmod(F.xxhash64("__text_key", "__row_key"), F.lit(cells))}
+    counts = rows.withColumns(place).groupBy("__shard", "__cell").count()
+    before = counts.select("__shard", "__cell", F.expr(
+        "sum(count) OVER (PARTITION BY __shard ORDER BY __cell) - count").alias("__before"))
+    ranked = docs.withColumns(keys).withColumns(place).withColumn("__place", F.expr(
+        "row_number() OVER (PARTITION BY __shard, __cell ORDER BY __text_key, __row_key)"))
+    return ranked.join(before, ["__shard", "__cell"]).withColumns({
+        "shard": F.col("__shard"), "slot": F.col("__before") + F.col("__place") - 1}).drop(
+        *keys, *place, "__before", "__place")

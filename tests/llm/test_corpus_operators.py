@@ -134,11 +134,13 @@ def test_shards(spark, docs):
     got = shard_documents(table(spark, rows), 4, cell_rows=100).collect()
     sizes, slots = Counter(), defaultdict(list)
     for r in got:
-        sizes[r.shard] += r.size
+        sizes[r.shard] += len(r.text) + 1
         slots[r.shard].append(r.slot)
     assert len(got) == len(rows) and max(sizes.values()) - min(sizes.values()) < 0.02 * sum(sizes.values()) / 4
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert shard_documents(docs, 8).count() == docs.count()
+    whole = shard_documents(docs, 8)
+    assert whole.columns == [*docs.columns, "shard", "slot"]
+    assert Counter(whole.select(docs.columns).collect()) == Counter(docs.collect())
 
 
 def test_source_mix(spark, docs):
