@@ -15,7 +15,7 @@ from parcelytics.llm.components import connected_components
 from parcelytics.llm.encoding import decoded, encode
 from parcelytics.llm.exact_duplicates import exact_duplicates
 from parcelytics.llm.keeping import keep_decided
-from parcelytics.llm.licenses import Template, find_licences, licence_summary
+from parcelytics.llm.licenses import LICENCES, Template, find_licences, licence_summary
 from parcelytics.llm.mixing import mix_sources, poisson
 from parcelytics.llm.near_duplicates import near_duplicates
 from parcelytics.llm.neighbours import nearest_neighbours
@@ -165,6 +165,35 @@ def test_licences(spark, docs):
     assert licence_summary(docs).count() == docs.count()
 
 
+def test_usual_wordings_of_licences(spark):
+    # notices made up for the test
+    wordings = {
+        "Licensed under the MIT License": "mit",
+        "Published under the MIT licence": "mit",
+        "SPDX-License-Identifier: MIT": "mit",
+        "Licensed under CC BY-SA 3.0": "cc-by,cc-by-sa",
+        "Shared as CC BY-NC-SA 4.0.": "cc-by,cc-by-nc-sa",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa",
+        "This work is licensed under the GNU General Public License, version 2": "gpl,gpl-2.0",
+        "This work is licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        "This work is licensed under the GNU General Public License": "gpl",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or (at your option) any later version": "gpl,lgpl-2.1",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+        "either version 2 of the License, or (at your option) any later version": "gpl,gpl-2.0",
+        "You may use it under version 3 of the GNU Affero General Public License.": "agpl-3.0,gpl",
+        "Available under GPLv3": "gpl-3.0",
+        "Apache-2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 1.1": "apache-1.1",
+        "3-Clause BSD": "bsd",
+        "Mozilla Public License 1.1": "mpl-1.1",
+        "She went home with the general, and the public was granted a licence.": "",
+    }
+    rows = licence_summary(table(spark, [(i, t, "s") for i, t in enumerate(wordings)])).collect()
+    assert {text: r.labels for text, r in zip(wordings, sorted(rows, key=lambda r: r.doc_id))} == wordings
+    assert all(set(t.needed.split()) <= set(t.text.split()) for t in LICENCES)
+
+
 def test_url_rules(spark):
     urls = ["https://a.example.net/en/x", "http://EXAMPLE.net/fr", "x://notexample.net/en/", "http://org/fr/?q", "b://c.org/fr", None,
             "no host", "s://example.net", "http://a.b.example.net/en/#x", *["https://hot.example.net/en/1"] * 300]
