@@ -23,7 +23,8 @@ from parcelytics.session import work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text does not look toxic, learnt from the labels."""
+    """Documents whose text does not look toxic, learnt from the labels. All
+    are kept if the labels do not cover both toxic and clean documents."""
     scored = score_toxicity(docs, toxicity_model(spark, docs, sf_dir), into="__toxicity")
     return scored.where(F.col("__toxicity") < TOXIC_FROM).drop("__toxicity")
 

@@ -21,6 +21,7 @@ from .lineage import settled
 from .words import text_slices
 
 BITS = 20  # n-grams are told apart by as many bits of a hash
+UNTAUGHT = -20.0  # intercept where nothing could be learnt
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -68,8 +69,8 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     At most ``sample_rows`` rows are used, those with the smallest hashes of
     their text; ``features`` is the number of n-grams that the regression
     weighs, those whose shares in toxic and clean texts differ most clearly.
-    Rows without a label are left out. Without rows of both labels every text
-    gets the same score, the share of toxic rows.
+    Rows without a label are left out. Without rows of both labels nothing can
+    be learnt to tell texts apart, so every text gets a score next to 0.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"),
@@ -82,8 +83,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     rows = settled(rows.drop("order"))
     toxic, clean = (rows.where(F.col("label") == x).count() for x in (1, 0))
     if not toxic or not clean:
-        share = (toxic + 0.5) / (toxic + clean + 1)
-        return Model(np.zeros(0, np.int64), length, np.zeros(1), float(np.log(share / (1 - share))))
+        return Model(np.zeros(0, np.int64), length, np.zeros(1), UNTAUGHT)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, 1 << BITS), np.int64)

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_toxic
 from parcelytics.llm.components import connected_components
 from parcelytics.llm.encoding import decoded, encode
 from parcelytics.llm.exact_duplicates import exact_duplicates
@@ -19,6 +20,7 @@ from parcelytics.llm.licenses import LICENCES, Template, find_licences, licence_
 from parcelytics.llm.mixing import mix_sources, poisson
 from parcelytics.llm.near_duplicates import near_duplicates
 from parcelytics.llm.neighbours import nearest_neighbours
+from parcelytics.llm.queries import documents, toxic_documents
 from parcelytics.llm.sharding import shard_documents
 from parcelytics.llm.token_counts import characters_within, prefix_token_counts, tokens_of_prefix
 from parcelytics.llm.toxicity import score_toxicity, train
@@ -239,6 +241,14 @@ def test_toxicity_on_held_out_texts(spark, docs):
     assert 0 < train(labelled.where("toxic = 0")).score(["any"])[0] < 0.5
 
 
+@pytest.mark.parametrize("labels", [[], [(1, 1)]])
+def test_no_document_is_toxic_without_labels_of_both_kinds(spark, tmp_path, labels):
+    table(spark, [(1, "some text", "s"), (2, None, "s"), (5, "other text", "s")]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert drop_toxic(spark, documents(spark, str(tmp_path)), str(tmp_path)).count() == 3
+    assert {r.predicted for r in toxic_documents(spark, str(tmp_path)).collect()} == {0}
+
+
 def test_empty_tables(spark):
     none = table(spark, []).repartition(2)
     for operator in (exact_duplicates, near_duplicates, licence_summary, mix_sources, encode, prefix_token_counts,
