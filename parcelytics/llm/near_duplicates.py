@@ -212,10 +212,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = settled(signed.withColumn("row", F.monotonically_increasing_id()))
 
     classes = rows.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("id").alias("id"), F.any_value("hashes").alias("hashes"))
+        F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first"), F.any_value("hashes").alias("hashes"))
     postings = settled(post(classes, coordinates, match_threshold(limit, coordinates)))
-    wanted = postings.select("set_key").distinct().join(classes.select("set_key", "id"), "set_key")
-    again = texts.join(wanted.select("id").distinct(), "id", "left_semi")
+    wanted = postings.select("set_key").distinct().join(classes.select("set_key", "first"), "set_key")
+    one = wanted.select(F.col("first.id").alias("one_id"), F.col("first.text_key").alias("one_key")).distinct()
+    again = texts.join(one, (F.col("text_key") == F.col("one_key")) & F.col("id").eqNullSafe(F.col("one_id")), "left_semi")
     sets = shingle_sets(again, shingle_words, None).join(wanted.select("set_key"), "set_key", "left_semi")
     sets = settled(sets.groupBy("set_key").agg(F.any_value("n_shingles").alias("n_shingles"), F.any_value("hashes").alias("hashes")))
 

@@ -124,6 +124,13 @@ def test_near_duplicates(spark):
     assert len(got) == len(rows) and sum(r.kept for r in got) == len(set(root.values()))
 
 
+def test_near_duplicates_without_ids(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join(words), "s"), (None, " ".join([*words[:-1], "other"]), "s"), (1, "another text of a few words", "s")]
+    got = near_duplicates(table(spark, rows)).collect()
+    assert len(got) == 3 and sum(r.kept for r in got if r.doc_id is None) == 1
+
+
 def test_connected_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51), (51, 50), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
