@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelytics.llm.encoding import decoded, encode
+from parcelytics.llm.encoding import encode
 from parcelytics.llm.exact_duplicates import exact_duplicates
 from parcelytics.llm.keeping import keep_decided
 from parcelytics.llm.mixing import mix_sources
@@ -47,8 +47,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids. ``round_trip`` says whether the ids
     decode to the text again."""
-    text = F.coalesce("text", F.lit(""))
-    return encode(docs).withColumn("round_trip", decoded("token_ids") == text)
+    encoded = encode(docs, decoded_into="__decoded")
+    return encoded.withColumn("round_trip", F.col("__decoded") == F.coalesce("text", F.lit(""))).drop("__decoded")
 
 
 STAGES = [
