@@ -127,7 +127,7 @@ def true_neighbours(points: DataFrame, queries: np.ndarray, count: int) -> dict[
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, id_col: str = "vec_id",
-                       vector_col: str = "embedding", recall: float = 0.97, sample_rows: int = 20_000,
+                       vector_col: str = "embedding", recall: float = 0.93, sample_rows: int = 20_000,
                        calibration_queries: int = 256, block_rows: int = 50_000) -> DataFrame:
     """For each row where ``is_query`` holds, the ``count`` rows with the
     largest inner products among all other rows.
@@ -137,7 +137,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, id
     other rows, all are returned. Vectors that are NULL or zero or have NULL
     or non-finite components take no part; all others must be of one length.
     Equal vectors are searched and compared once; of theirs only the smallest
-    ids can be among the nearest.
+    ids can be among the nearest. A row that is there several times is searched
+    for once, and can be found as often as it is there.
 
     ``sample_rows`` bounds the vectors that the tree is fitted to and
     ``calibration_queries`` the queries that are compared with all rows to
@@ -172,18 +173,19 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, id
 
     parts = np.array(tree.part_of_leaf)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<struct<part: int, leaves: array<int>>>")
     def leaves_to_visit(batch: pa.Array) -> pa.Array:
         chosen = []
         for query in matrix(batch):
-            seen, leaves = 0, []
+            seen, reached, leaves = 0, 0, {}
             for number in tree.visit(query):
-                leaves.append(number)
+                leaves.setdefault(int(parts[number]), []).append(number)
+                reached += 1
                 seen += held.get(number, 0)
-                if len(leaves) >= visits and seen > count:
+                if reached >= visits and seen > count:
                     break
-            chosen.append(leaves)
-        return pa.array(chosen, pa.list_(pa.int32()))
+            chosen.append([{"part": part, "leaves": some} for part, some in leaves.items()])
+        return pa.array(chosen, pa.list_(pa.struct({"part": pa.int32(), "leaves": pa.list_(pa.int32())})))
 
     # Queries meet points in blocks of one part of the tree, so that no task
     # holds more than a block of either, however large a cluster is.
@@ -194,31 +196,34 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, id
         return df.withColumns({own: F.pmod(F.xxhash64(key), F.lit(own_blocks)),
                                other: F.explode(F.expr(f"sequence(0L, {other_blocks - 1}L)"))})
 
-    visiting = asking.withColumn("leaf", F.explode(leaves_to_visit("vector"))).groupBy(
-        "query", part.alias("part")).agg(F.any_value("vector").alias("vector"), F.collect_list("leaf").alias("leaves"))
+    visiting = asking.select("query", "vector", F.inline(leaves_to_visit("vector")))
     left = blocked(visiting, "query", "query_block", query_blocks, "point_block", point_blocks)
     right = blocked(points.withColumn("part", part), "point", "point_block", point_blocks, "query_block", query_blocks)
 
     def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        found = [np.zeros((0, 3))]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(queries) and len(candidates):
-            candidates = candidates.sort_by("point")
+            candidates = candidates.sort_by([("leaf", "ascending"), ("point", "ascending")])
             ids, leaf = (candidates.column(c).to_numpy() for c in ("point", "leaf"))
             asked, at = matrix(queries.column("vector").combine_chunks()), matrix(candidates.column("vector").combine_chunks())
-            visited = np.zeros((len(queries), len(parts)), bool)
-            for i, leaves in enumerate(queries.column("leaves").to_pylist()):
-                visited[i, leaves] = True
-            for start in range(0, len(queries), 256):
-                some = slice(start, start + 256)
-                scores = np.where(visited[some][:, leaf], asked[some] @ at.T, -np.inf)
-                row, column = best(scores, ids, count + 1)
-                row, column = (x[np.isfinite(scores[row, column])] for x in (row, column))
-                # summed in the same order for every pair
-                exact = (asked[some][row] * at[column]).sum(axis=1)
-                found.append((queries.column("query").to_numpy()[some][row], ids[column], exact))
-        query, point, score = (np.concatenate([np.asarray(f[i]) for f in found[1:]] or [np.zeros(0)]) for i in range(3))
-        return pa.table({"query": pa.array(query, pa.int64()), "point": pa.array(point, pa.int64()),
-                         "score": pa.array(score, pa.float64())})
+            visits = queries.column("leaves").combine_chunks()
+            visitor = np.repeat(np.arange(len(queries)), visits.value_lengths().to_numpy())
+            visited = visits.flatten().to_numpy()
+            for number in np.unique(leaf):
+                first, last = np.searchsorted(leaf, [number, number + 1])
+                own = visitor[visited == number]
+                for start in range(0, len(own), 256):
+                    some = own[start:start + 256]
+                    row, column = best(asked[some] @ at[first:last].T, ids[first:last], count + 1)
+                    row, column = some[row], column + first
+                    # summed in the same order for every pair
+                    found.append((row, column, (asked[row] * at[column]).sum(axis=1)))
+            row, column, score = map(np.concatenate, zip(*found))
+            order = np.lexsort((ids[column], -score, row))
+            row, column, score = row[order], column[order], score[order]
+            nearest = np.arange(len(row)) - np.searchsorted(row, row) <= count
+            found = [(queries.column("query").to_numpy()[row[nearest]], ids[column[nearest]], score[nearest])]
+        return pa.table(dict(zip(("query", "point", "score"), found[0])))
 
     key = ["part", "point_block", "query_block"]
     hits = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, "query long, point long, score double")
@@ -229,7 +234,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, id
 
     hits = ranked(hits, "query", "point", count + 1).drop("rank").join(points.select("point", "ids"), "point")
     hits = ranked(hits.select("query", "score", F.explode("ids").alias("id")), "query", "id", count + 1).drop("rank")
-    members = rows.where("asks").select(F.col("id").alias("query_id"), "vector").join(asking, "vector")
+    members = rows.where("asks").select(F.col("id").alias("query_id"), "vector").distinct().join(asking, "vector")
     found = members.join(hits, "query").where("query_id != id")
     return ranked(found, "query_id", "id", count).select(
         "query_id", "rank", F.col("id").alias(id_col), "score")
