@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .lineage import settled
+
+FEW_SOURCES = 10_000  # rates that are sent to every task, about 1 MB
 LARGEST_MEAN = 64.0  # of a single draw; a larger rate is the sum of several
 
 
@@ -71,7 +74,10 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     rates = source_rates(docs, source_col, text_col, weights, smoothing, epochs)
     key = F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col))
     columns = [docs[c] for c in docs.columns if c != copy_col]
-    mixed = docs.join(rates.toDF("__source", "__rate"), docs[source_col].eqNullSafe(F.col("__source")))
+    rates = settled(rates.toDF("__source", "__rate"))
+    if rates.count() <= FEW_SOURCES:  # no shuffle of documents by source
+        rates = F.broadcast(rates)
+    mixed = docs.join(rates, docs[source_col].eqNullSafe(F.col("__source")))
     copies = mixed.select(*columns, key.alias("__key"), poisson(F.col("__rate"), key).alias("__count"))
     copies = copies.where("__count > 0").withColumn(copy_col, F.explode(F.sequence(F.lit(1), F.col("__count"))))
     order = F.xxhash64(F.lit("order"), "__key", copy_col)
