@@ -101,7 +101,11 @@ def classification_report(df: DataFrame, label: str = "is_late", prediction: str
                           classes=(0, 1)) -> DataFrame:
     """Per-class precision, recall, F1 and support, accuracy, and macro and
     weighted averages. A 0/0 ratio is 0."""
-    cells = confusion_matrix(df, label, prediction, classes)
+    return report_of_cells(confusion_matrix(df, label, prediction, classes), classes)
+
+
+def report_of_cells(cells: DataFrame, classes=(0, 1)) -> DataFrame:
+    """The same from the counts of a confusion matrix."""
     n = F.sum("row_count")
 
     def ratio(num, den):

@@ -21,6 +21,14 @@ def _share(num, den):
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
+def lateness_totals(df: DataFrame, flag: str = "is_late") -> DataFrame:
+    """Orders, scored orders and the sum of their scores per flag value, NULL
+    included: at most three rows, from which the reports below follow."""
+    score = F.col("review_score")
+    return df.groupBy(flag).agg(F.count(F.lit(1)).alias("order_count"), F.count(score).alias("scored"),
+                                F.sum(score).cast("long").alias("score_sum"))
+
+
 def late_counts(df: DataFrame, flag: str = "is_late") -> DataFrame:
     """Rows per flag value, NULL included, largest first."""
     return (df.groupBy(flag).agg(F.count(F.lit(1)).alias("order_count"))
@@ -29,30 +37,35 @@ def late_counts(df: DataFrame, flag: str = "is_late") -> DataFrame:
 
 def review_score_by_lateness(df: DataFrame, flag: str = "is_late") -> DataFrame:
     """Order count and mean review score per non-NULL flag value."""
-    return (df.where(F.col(flag).isNotNull())
-              .groupBy(flag)
-              .agg(F.count(F.lit(1)).alias("order_count"),
-                   F.avg(F.col("review_score").cast("double")).alias("avg_review_score")))
+    return score_by_lateness_of(lateness_totals(df.where(F.col(flag).isNotNull()), flag), flag)
+
+
+def score_by_lateness_of(totals: DataFrame, flag: str = "is_late") -> DataFrame:
+    return totals.where(F.col(flag).isNotNull()).select(
+        flag, "order_count", _share(F.col("score_sum"), F.col("scored")).alias("avg_review_score"))
 
 
-def score_by_status(df: DataFrame) -> DataFrame:
+def score_by_status_of(totals: DataFrame) -> DataFrame:
     """Mean review score per readable delivery status, for the dashboard chart."""
-    return (df.where(F.col("is_late").isNotNull())
-              .groupBy(status_label("is_late").alias("delivery_status"))
-              .agg(F.avg(F.col("review_score").cast("double")).alias("avg_review_score")))
+    return score_by_lateness_of(totals).select(status_label("is_late").alias("delivery_status"), "avg_review_score")
 
 
 def delivery_kpis(df: DataFrame) -> DataFrame:
     """Headline figures of an orders_transformed table, in one pass."""
+    return delivery_kpis_of(lateness_totals(df))
+
+
+def delivery_kpis_of(totals: DataFrame) -> DataFrame:
     late = F.col("is_late")
-    score = F.col("review_score").cast("double")
-    agg = df.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.count_if(late).alias("_late"),
-        F.count(late).alias("_known"),
-        F.avg(F.when(~late, score)).alias("avg_score_on_time"),
-        F.avg(F.when(late, score)).alias("avg_score_late"),
-    )
+
+    def total(column: str, *flags):
+        return F.coalesce(F.sum(F.when(late.isin(*flags), F.col(column))), F.lit(0))
+
+    agg = totals.agg(
+        F.coalesce(F.sum("order_count"), F.lit(0)).alias("total_orders"),
+        total("order_count", True).alias("_late"), total("order_count", True, False).alias("_known"),
+        _share(total("score_sum", False), total("scored", False)).alias("avg_score_on_time"),
+        _share(total("score_sum", True), total("scored", True)).alias("avg_score_late"))
     return agg.select(
         "total_orders",
         (F.lit(100.0) * _share(F.col("_late"), F.col("total_orders"))).alias("late_pct_all"),
@@ -210,8 +223,7 @@ def late_delivery_causes(orders: DataFrame, items: DataFrame) -> DataFrame:
     rows = _delivered_with_late(orders).dropna(subset=steps).join(limits, "order_id", "left")
 
     def mean_days(start: str, end: str):
-        micros = F.unix_micros(F.col(end).cast("timestamp")) - F.unix_micros(F.col(start).cast("timestamp"))
-        return F.avg(micros / F.lit(86_400_000_000.0))
+        return F.avg(F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / F.lit(86_400_000_000.0))
 
     return (rows.groupBy((F.col("_late") == 1).alias("is_late"))
                 .agg(F.count(F.lit(1)).alias("order_count"),

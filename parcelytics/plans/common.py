@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import work_dir
-from ..sources import read_table
+from ..sources import read_table, replace_table
 
 
 class RawTables:
@@ -50,12 +52,21 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def store_reports(spark: SparkSession, root: str, job: str, reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Compute a job's small side results and store each under its name, in
-    place of those of an earlier run; returns them as stored."""
-    stored = {}
-    for name, report in reports.items():
-        path = output_dir(spark, root, "reports", job, name)
-        report.write.mode("overwrite").parquet(path)
-        stored[name] = spark.read.schema(report.schema).parquet(path)
-    return stored
+def store_reports(spark: SparkSession, root: str, job: str,
+                  reports: dict[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Compute a job's small side results, all at the same time, and store each
+    under its name in place of that of an earlier run; returns them as stored.
+    A report may be a function, for one that needs jobs of its own."""
+
+    def store(name: str) -> DataFrame:
+        report = reports[name]
+        report = report() if callable(report) else report
+        return replace_table(report, output_dir(spark, root, "reports", job, name))[0]
+
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        return dict(zip(reports, pool.map(store, reports)))
+
+
+def fetched(df: DataFrame) -> DataFrame:
+    """A result of a few rows, computed now, for reports that share it."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)

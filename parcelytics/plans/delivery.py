@@ -13,7 +13,8 @@ from ..operators import payments as P
 from ..operators import reports as R
 from ..schemas import ORDER_COLUMNS, REPORT_ORDER, TABLES
 from ..sources import replace_table
-from .common import RawTables, materialize, output_dir, store_reports
+from ..sources.scratch import ScratchTables
+from .common import RawTables, fetched, output_dir, store_reports
 
 
 @dataclass
@@ -30,8 +31,10 @@ def build_orders_transformed(spark: SparkSession, root: str, target: str | None
     t = RawTables(spark, root)
     df = D.orders_transformed(t["shop_orders"], t["order_reviews"])
     stored, n = replace_table(df, target or output_dir(spark, root, "orders_transformed"))
+    totals = fetched(R.lateness_totals(stored))
     reports = store_reports(spark, root, "orders_transformed", {
-        "late_counts": R.late_counts(stored), "score_by_lateness": R.review_score_by_lateness(stored),
+        "late_counts": totals.select("is_late", "order_count").orderBy(F.desc("order_count")),
+        "score_by_lateness": R.score_by_lateness_of(totals),
         "rows_written": spark.createDataFrame([(n,)], "row_count long")})
     return OrdersTransformedResult(stored, n, reports["late_counts"], reports["score_by_lateness"])
 
@@ -200,11 +203,12 @@ class DashboardData:
 def dashboard_data(orders_transformed_table: DataFrame) -> DashboardData:
     """Everything the delivery dashboard draws, from a stored orders_transformed."""
     ot = orders_transformed_table
+    totals = fetched(R.lateness_totals(ot))
     return DashboardData(
-        score_by_status=R.score_by_status(ot),
-        shape=(ot.count(), len(ot.columns)),
+        score_by_status=R.score_by_status_of(totals),
+        shape=(sum(r.order_count for r in totals.collect()), len(ot.columns)),
         preview=R.preview_rows(ot),
-        kpis=R.delivery_kpis(ot),
+        kpis=R.delivery_kpis_of(totals),
         histogram=R.delay_histogram(ot),
     )
 
@@ -212,11 +216,12 @@ def dashboard_data(orders_transformed_table: DataFrame) -> DashboardData:
 def delivery_dashboard(spark: SparkSession, root: str) -> DataFrame:
     """Mean review score per delivery status, the dashboard's chart. The other
     figures of the dashboard are stored beside it."""
-    data = dashboard_data(materialize(orders_transformed_plan(spark, root), output_dir(spark, root, "dashboard")))
-    shape = spark.createDataFrame([data.shape], "row_count long, column_count long")
-    return store_reports(spark, root, "delivery_dashboard", {
-        "shape": shape, "preview": data.preview, "kpis": data.kpis, "histogram": data.histogram,
-        "score_by_status": data.score_by_status})["score_by_status"]
+    with ScratchTables(spark, output_dir(spark, root, "dashboard")) as tables:
+        data = dashboard_data(tables.store(orders_transformed_plan(spark, root)))
+        shape = spark.createDataFrame([data.shape], "row_count long, column_count long")
+        return store_reports(spark, root, "delivery_dashboard", {
+            "shape": shape, "preview": data.preview, "kpis": data.kpis, "histogram": data.histogram,
+            "score_by_status": data.score_by_status})["score_by_status"]
 
 
 # --- Reference SQL (DuckDB, raw tables registered as views by name) --------

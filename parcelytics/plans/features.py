@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import features as FE
 from ..operators import geo as G
 from ..sources import replace_table
+from ..sources.scratch import ScratchTables
 from .common import RawTables, materialize, output_dir
 from .geography import centroids, routes_cte, routes_with_distance
 
@@ -89,13 +91,13 @@ def build_order_features(spark: SparkSession, root: str, target: str | None = No
     written files (no second run of the joins), then the imputed table is
     written. Pass ``fill_value`` to reuse a value fitted elsewhere.
     """
-    folder = output_dir(spark, root, "order_features")
-    raw = materialize(FE.order_features(featured_orders(RawTables(spark, root))), f"{folder}/unimputed")
-    if fill_value is None:
-        fill_value = FE.median_fill_value(raw, approx=approx_median)
-    final = FE.impute(raw, fill_value).select(FE.FEATURE_COLUMNS)
-    stored = replace_table(final, target)[0] if target else materialize(final, f"{folder}/complete")
-    return FeatureTable(stored, fill_value, stored.count())
+    target = target or f'{output_dir(spark, root, "order_features")}/{uuid.uuid4().hex}'
+    with ScratchTables(spark, output_dir(spark, root, "order_features")) as tables:
+        raw = tables.store(FE.order_features(featured_orders(RawTables(spark, root))))
+        if fill_value is None:
+            fill_value = FE.median_fill_value(raw, approx=approx_median)
+        stored, rows = replace_table(FE.impute(raw, fill_value).select(FE.FEATURE_COLUMNS), target)
+    return FeatureTable(stored, fill_value, rows)
 
 
 def order_features(spark: SparkSession, root: str) -> DataFrame:

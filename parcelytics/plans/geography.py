@@ -3,6 +3,7 @@ and the geographic data-quality audit."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import geo as G
 from ..operators import reports as R
 from ..operators.quality import null_profile
+from ..sources.scratch import ScratchTables
 from .common import RawTables, materialize, output_dir, store_reports
 
 
@@ -94,36 +96,41 @@ def approx_distance_summary(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class GeoQualityReport:
-    order_distance: DataFrame          # one row per order: mean masked distance, late label
-    route_nulls: DataFrame             # NULL count per route column
-    missing_delivery_dates: DataFrame  # delivered routes without a delivery date
-    distance_summary: DataFrame        # before and after masking
-    longest_routes: DataFrame          # five longest before masking
-    invalid_counts: DataFrame          # routes with a bad customer / seller end
-    orders_without_distance: int
+    order_distance: DataFrame           # one row per order: mean masked distance, late label
+    route_nulls: DataFrame              # NULL count per route column
+    missing_delivery_dates: DataFrame   # delivered routes without a delivery date
+    distance_summary: DataFrame         # before and after masking
+    longest_routes: DataFrame           # five longest before masking
+    invalid_counts: DataFrame           # routes with a bad customer / seller end
+    orders_without_distance: DataFrame  # their number
 
 
 def geo_quality_report_job(spark: SparkSession, root: str) -> GeoQualityReport:
     """Audit route distances and roll them up per order.
 
-    The route table is written once to the shared folder; every audit and
-    the roll-up read it from there instead of re-running the joins.
+    The route table is written once to the shared folder; the roll-up and the
+    audits read their few columns from there, all at the same time, and are
+    stored. Then the route table is removed.
     """
-    t = RawTables(spark, root)
-    routes = materialize(routes_with_distance(t), output_dir(spark, root, "geo_routes"))
-    masked = G.mask_invalid_distance(routes)
-    per_order = materialize(G.order_distance(masked), output_dir(spark, root, "order_distance"))
-    return GeoQualityReport(
-        order_distance=per_order,
-        route_nulls=null_profile({"routes": routes}),
-        missing_delivery_dates=routes.where(F.col("order_delivered_customer_date").isNull())
-                                     .select("order_id", "order_item_id", "order_purchase_timestamp",
-                                             "order_estimated_delivery_date"),
-        distance_summary=G.distance_summary(G.raw_and_masked(routes)),
-        longest_routes=G.longest_shipments(routes),
-        invalid_counts=G.invalid_coord_counts(routes),
-        orders_without_distance=per_order.where(F.col("distance_km").isNull()).count(),
-    )
+    folder = output_dir(spark, root, "geo_quality")
+    with ScratchTables(spark, folder) as tables:
+        routes = tables.store(routes_with_distance(RawTables(spark, root)))
+
+        def per_order() -> DataFrame:
+            return materialize(G.order_distance(G.mask_invalid_distance(routes)), f"{folder}/order_distance")
+
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            order_distances = pool.submit(per_order)
+            audits = store_reports(spark, root, "geo_quality_report", {
+                "distance_summary": lambda: G.distance_summary(G.raw_and_masked(routes)),
+                "route_nulls": null_profile({"routes": routes}),
+                "missing_delivery_dates": routes.where(F.col("order_delivered_customer_date").isNull()).select(
+                    "order_id", "order_item_id", "order_purchase_timestamp", "order_estimated_delivery_date"),
+                "longest_routes": G.longest_shipments(routes),
+                "invalid_counts": G.invalid_coord_counts(routes),
+                "orders_without_distance": lambda: order_distances.result().where("distance_km IS NULL").agg(
+                    F.count(F.lit(1)).alias("order_count"))})
+        return GeoQualityReport(order_distances.result(), **audits)
 
 
 def late_share_by_lane(spark: SparkSession, root: str) -> DataFrame:
@@ -143,13 +150,7 @@ def delay_by_distance_band(spark: SparkSession, root: str) -> DataFrame:
 def geo_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Mean masked distance and late label per order with route rows. The
     audits are stored beside it."""
-    report = geo_quality_report_job(spark, root)
-    store_reports(spark, root, "geo_quality_report", {
-        "route_nulls": report.route_nulls, "missing_delivery_dates": report.missing_delivery_dates,
-        "distance_summary": report.distance_summary, "longest_routes": report.longest_routes,
-        "invalid_counts": report.invalid_counts,
-        "orders_without_distance": spark.createDataFrame([(report.orders_without_distance,)], "order_count long")})
-    return report.order_distance
+    return geo_quality_report_job(spark, root).order_distance
 
 
 # --- Reference SQL (DuckDB, raw tables registered as views by name) --------

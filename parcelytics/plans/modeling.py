@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,8 @@ from ..operators import evaluation as E
 from ..operators import features as FE
 from ..operators import model as M
 from ..operators.quantiles import exact_quantiles
-from .common import RawTables, materialize, output_dir, store_reports
+from ..sources import latest_version, replace_table, replacing
+from .common import RawTables, fetched, materialize, output_dir, store_reports
 from .features import build_order_features, delivered_item_facts, featured_orders
 
 OPEN_STATUSES = ("approved", "created", "invoiced", "processing", "shipped")
@@ -49,38 +49,61 @@ def importances_frame(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
-def _save(spark: SparkSession, model: PipelineModel, fill_value: float | None, path: str) -> None:
-    M.save_model(model, f"{path}/pipeline")
-    spark.createDataFrame([(fill_value,)], "fill_value double").write.mode("overwrite").parquet(f"{path}/fill_value")
+def save(spark: SparkSession, model: PipelineModel, fill_value: float | None, path: str) -> None:
+    """Replace the saved model and its fill value by these, both at once."""
+    with replacing(spark, path) as folder:
+        M.save_model(model, f"{folder}/pipeline")
+        spark.createDataFrame([(fill_value,)], "fill_value double").write.parquet(f"{folder}/fill_value")
 
 
 def load_saved(spark: SparkSession, path: str) -> tuple[PipelineModel, float | None]:
-    model = M.load_model(f"{path}/pipeline")
-    fill = spark.read.parquet(f"{path}/fill_value").first()["fill_value"]
-    return model, fill
+    folder = latest_version(spark, path)
+    return M.load_model(f"{folder}/pipeline"), spark.read.parquet(f"{folder}/fill_value").first()["fill_value"]
 
 
-def train_and_evaluate(spark: SparkSession, root: str, num_trees: int = 100, max_depth: int = 10,
-                       seed: int = 42, test_fraction: float = 0.2) -> ModelRun:
-    """Split the feature orders, fit the weighted forest on the training
-    rows, evaluate it on the hold-out and save it."""
+@dataclass
+class FittedModel:
+    model: PipelineModel
+    fill_value: float | None
+    split: DataFrame    # every feature order with its split
+    weights: DataFrame  # training weight per class
+
+    @property
+    def train(self) -> DataFrame:
+        return self.split.where(F.col("split") == "train")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.split.where(F.col("split") == "test")
+
+
+def fit_model(spark: SparkSession, root: str, num_trees: int = 100, max_depth: int = 10, seed: int = 42,
+              test_fraction: float = 0.2) -> FittedModel:
+    """Split the feature orders and fit the weighted forest on the training
+    rows. Nothing is saved, so reports may do this at any time."""
     features = build_order_features(spark, root)
     split = materialize(E.stratified_split(features.table, test_fraction=test_fraction, seed=seed),
                         output_dir(spark, root, "model_split"))
     train = split.where(F.col("split") == "train")
-    weights = E.balanced_class_weights(train)
+    weights = fetched(E.balanced_class_weights(train))
     fitted = M.train_late_classifier(E.with_class_weights(train, weights),
                                      num_trees=num_trees, max_depth=max_depth, seed=seed)
+    return FittedModel(fitted, features.fill_value, split, weights)
+
+
+def train_and_evaluate(spark: SparkSession, root: str, **settings) -> ModelRun:
+    """Fit the model, evaluate it on the hold-out and replace the saved one."""
+    fitted = fit_model(spark, root, **settings)
     path = model_dir(spark, root)
-    _save(spark, fitted, features.fill_value, path)
-    test = split.where(F.col("split") == "test")
-    predictions = M.predict_late(fitted, test).select("order_id", "is_late", "prediction")
+    save(spark, fitted.model, fitted.fill_value, path)
+    predictions = M.predict_late(fitted.model, fitted.test).select("order_id", "is_late", "prediction")
     predictions = materialize(predictions, output_dir(spark, root, "model_predictions"))
+    cells = fetched(E.confusion_matrix(predictions))
     reports = store_reports(spark, root, "late_delivery_model", {
-        "class_balance": E.class_balance(split), "class_weights": weights,
-        "report": E.classification_report(predictions), "confusion": E.confusion_matrix(predictions),
-        "importances": importances_frame(spark, fitted)})
-    return ModelRun(model=fitted, model_dir=path, fill_value=features.fill_value, split=split,
+        "class_balance": E.class_balance(fitted.split), "class_weights": fitted.weights,
+        "report": E.report_of_cells(cells), "confusion": cells,
+        "importances": importances_frame(spark, fitted.model)})
+    return ModelRun(model=fitted.model, model_dir=path, fill_value=fitted.fill_value, split=fitted.split,
                     predictions=predictions, **reports)
 
 
@@ -91,8 +114,8 @@ def late_delivery_model(spark: SparkSession, root: str) -> DataFrame:
 
 def late_alert_thresholds(spark: SparkSession, root: str) -> DataFrame:
     """Caught late orders and false alarms by alert threshold, on the hold-out."""
-    run = train_and_evaluate(spark, root)
-    return E.alert_thresholds(M.predict_late(run.model, run.split.where(F.col("split") == "test")))
+    fitted = fit_model(spark, root)
+    return E.alert_thresholds(M.predict_late(fitted.model, fitted.test))
 
 
 @dataclass
@@ -145,11 +168,7 @@ def late_model_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def _saved_or_trained(spark: SparkSession, root: str) -> tuple[PipelineModel, float | None]:
     """The saved model, training one if none is stored yet."""
-    try:
-        spark.read.parquet(f"{model_dir(spark, root)}/fill_value").first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if latest_version(spark, model_dir(spark, root)) is None:
         run = train_and_evaluate(spark, root)
         return run.model, run.fill_value
     return load_saved(spark, model_dir(spark, root))
@@ -157,19 +176,19 @@ def _saved_or_trained(spark: SparkSession, root: str) -> tuple[PipelineModel, fl
 
 def train_late_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit the forest and describe it: one row per tree."""
-    run = train_and_evaluate(spark, root)
-    forest = run.model.stages[-1]
+    forest = fit_model(spark, root).model.stages[-1]
     rows = [(i, t.depth, t.numNodes, float(w)) for i, (t, w) in enumerate(zip(forest.trees, forest.treeWeights))]
     return spark.createDataFrame(rows, "tree int, depth int, num_nodes int, tree_weight double")
 
 
 def predict_late(spark: SparkSession, root: str) -> DataFrame:
-    run = train_and_evaluate(spark, root)
-    return M.predict_late(run.model, run.split).select("order_id", "is_late", "split", "late_probability", "prediction")
+    fitted = fit_model(spark, root)
+    return M.predict_late(fitted.model, fitted.split).select(
+        "order_id", "is_late", "split", "late_probability", "prediction")
 
 
 def feature_importances(spark: SparkSession, root: str) -> DataFrame:
-    return train_and_evaluate(spark, root).importances
+    return importances_frame(spark, fit_model(spark, root).model)
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -210,5 +229,4 @@ def score_open_orders(spark: SparkSession, root: str, target: str | None = None)
     rows = FE.order_features(featured_orders(RawTables(spark, root), statuses=OPEN_STATUSES))
     scored = M.predict_late(model, FE.impute(rows, fill)).select("order_id", "late_probability", "prediction")
     target = target or output_dir(spark, root, "open_order_scores")
-    scored.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return replace_table(scored, target)[0]

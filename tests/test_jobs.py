@@ -5,14 +5,14 @@ import tempfile
 from pyspark.sql import functions as F
 
 from parcelytics.plans import delivery, geography, quality
-from parcelytics.sources import read_table
+from parcelytics.sources import read_table, stored_table
 
 
 def test_orders_transformed_job(spark, small):
     target = tempfile.mkdtemp(prefix="ot-", dir="/tmp") + "/orders_transformed"
     result = delivery.build_orders_transformed(spark, small, target)
     orders = read_table(spark, small, "shop_orders").count()
-    assert result.rows_written == orders == spark.read.parquet(target).count()
+    assert result.rows_written == orders == stored_table(spark, target).count()
     assert sum(r.order_count for r in result.late_counts.collect()) == orders
     assert {r.is_late for r in result.score_by_lateness.collect()} <= {True, False}
 
@@ -31,7 +31,7 @@ def test_dashboard_data(spark, small):
 def test_geo_quality_report_job(spark, small):
     report = geography.geo_quality_report_job(spark, small)
     per_order = report.order_distance
-    assert report.orders_without_distance == per_order.where(F.col("distance_km").isNull()).count()
+    assert report.orders_without_distance.first().order_count == per_order.where(F.col("distance_km").isNull()).count()
     assert {r.stage for r in report.distance_summary.collect()} == {"raw", "masked"}
     assert report.longest_routes.count() == 5
     columns = {r.column_name for r in report.route_nulls.collect()}
