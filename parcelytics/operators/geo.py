@@ -81,6 +81,8 @@ def delivered_items(orders: DataFrame, customers: DataFrame, items: DataFrame, s
     s = _with_coords(sellers.select("seller_id", "seller_state", "seller_zip_code_prefix"),
                      "seller_zip_code_prefix", "seller", centroids)
     item_cols = items.columns
+    if statuses is not None:  # few orders are open, so drop the others' items first
+        items = items.join(o.select("order_id"), "order_id", "left_semi")
     i = items.join(s, "seller_id")
     if products is not None:
         i = i.join(products.select("product_id", *MEASURES), "product_id")

@@ -13,6 +13,7 @@ a report) are resolved together, in the same passes.
 
 Quantiles are interpolated linearly between the two nearest ranks, as
 ``percentile`` does: 1, 2, 4 and 10 give 1.75, 3 and 5.5 at 0.25, 0.5, 0.75.
+Infinite values take their ranks at the ends.
 """
 
 from __future__ import annotations
@@ -53,18 +54,29 @@ def grouped_exact_quantiles(df: DataFrame, group: str, column: str, probs: Seque
     """
     values = (df.select(F.col(group).alias("g"), F.col(column).cast("double").alias("v"))
                 .where(F.col("v").isNotNull() & ~F.isnan("v")))
-    if stats is None:
-        stats = {r["g"]: (r["n"], r["lo"], r["hi"]) for r in values.groupBy("g").agg(
-            F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
+    if stats is None or any(n and math.isinf(v) for n, *ends in stats.values() for v in ends):
+        finite = F.abs("v") < math.inf
+        stats = {r["g"]: (r["n"], r["lo"], r["hi"], r["below"], r["above"]) for r in values.groupBy("g").agg(
+            F.count_if(finite).alias("n"), F.min(F.when(finite, F.col("v"))).alias("lo"),
+            F.max(F.when(finite, F.col("v"))).alias("hi"), F.count_if(F.col("v") == -math.inf).alias("below"),
+            F.count_if(F.col("v") == math.inf).alias("above")).collect()}
+        values = values.where(finite)
     wanted: dict[Hashable, dict[float, tuple[int, int, float]]] = {}
     slices: list[_Slice] = []
-    for g, (n, lo, hi) in stats.items():
-        if not n:
+    infinite: dict[tuple, float] = {}
+    for g, (n, lo, hi, *ends) in stats.items():
+        below, above = ends or (0, 0)
+        total = below + n + above
+        if not total:
             continue
-        wanted[g] = {p: (math.floor((n - 1) * p), math.ceil((n - 1) * p), (n - 1) * p) for p in probs}
-        slices.append(_Slice(g, F.col("g").eqNullSafe(F.lit(g)), 0, n, lo, hi))
-    pending = {(g, r) for g, w in wanted.items() for a, b, _ in w.values() for r in (a, b)}
-    found = _resolve(values, slices, pending, buckets, max_collect)
+        wanted[g] = {p: (math.floor((total - 1) * p), math.ceil((total - 1) * p), (total - 1) * p) for p in probs}
+        for rank in {r for a, b, _ in wanted[g].values() for r in (a, b)}:
+            if not below <= rank < below + n:
+                infinite[g, rank] = -math.inf if rank < below else math.inf
+        if n:
+            slices.append(_Slice(g, F.col("g").eqNullSafe(F.lit(g)), below, n, lo, hi))
+    pending = {(g, r) for g, w in wanted.items() for a, b, _ in w.values() for r in (a, b)} - set(infinite)
+    found = _resolve(values, slices, pending, buckets, max_collect) | infinite
     out: dict[Hashable, list[float | None]] = {}
     for g in stats:
         if g not in wanted:
@@ -73,7 +85,8 @@ def grouped_exact_quantiles(df: DataFrame, group: str, column: str, probs: Seque
         row = []
         for p in probs:
             a, b, h = wanted[g][p]
-            row.append(found[(g, a)] + (h - a) * (found[(g, b)] - found[(g, a)]))
+            low, high = found[(g, a)], found[(g, b)]
+            row.append(low if low == high or math.isinf(low) else low + (h - a) * (high - low))
         out[g] = row
     return out
 

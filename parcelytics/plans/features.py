@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features as FE
 from ..operators import geo as G
-from ..sources import replace_table
+from ..sources import query_tables, replace_table
 from ..sources.scratch import ScratchTables
 from .common import RawTables, materialize, output_dir
 from .geography import centroids, routes_cte, routes_with_distance
@@ -108,6 +108,25 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return FE.feature_matrix(build_order_features(spark, root).table)
 
 
+# One row for each item of a delivered order, with its order, customer, product
+# and seller: the source of the features as a SQL text. It is standard SQL, so it
+# is its own reference.
+DELIVERED_ITEMS_TEXT = """
+SELECT o.order_id, o.order_purchase_timestamp, o.order_estimated_delivery_date, o.order_delivered_customer_date,
+       o.order_status, c.customer_state, i.price, i.freight_value, p.product_weight_g, p.product_length_cm,
+       p.product_height_cm, p.product_width_cm, s.seller_state, c.customer_zip_code_prefix, s.seller_zip_code_prefix
+FROM order_items i
+JOIN shop_orders o ON i.order_id = o.order_id AND o.order_status = 'delivered'
+JOIN customers c ON o.customer_id = c.customer_id
+JOIN sellers s ON i.seller_id = s.seller_id
+JOIN products p ON i.product_id = p.product_id"""
+
+
+def scan_query(spark: SparkSession, root: str, text: str = DELIVERED_ITEMS_TEXT) -> DataFrame:
+    """The rows that a SQL text gives on the raw tables."""
+    return query_tables(spark, root, text)
+
+
 # --- Reference SQL (DuckDB, raw tables registered as views by name) --------
 
 DELIVERED_ITEM_FACTS_SQL = f"""WITH {routes_cte(with_products=True)}

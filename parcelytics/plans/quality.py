@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import quality as Q
 from ..operators.delivery import dedup_review_ids as dedup_reviews
 from ..schemas import LOAD_ORDER, REPORT_ORDER, TABLES, TableSpec
+from ..sources.scratch import ScratchTables
 from .common import RawTables, materialize, output_dir
 
 KEYED = [n for n in REPORT_ORDER if n != "geolocation"]
@@ -59,34 +60,41 @@ def _local_reason(spec: TableSpec) -> Column:
     return reason if reason is not None else F.lit(None).cast("string")
 
 
-def _stage(spec: TableSpec, raw: DataFrame, loaded: dict[str, DataFrame]) -> DataFrame:
+FEW_KEYS = 200_000  # violating keys that are sent to every task, some 10 MB
+
+
+def _flagged(rows: DataFrame, keys: DataFrame, reason: str, tables: ScratchTables) -> DataFrame:
+    """Give rows that passed so far and whose key is among ``keys`` a reason.
+    Violations are few as a rule; then the rows are not shuffled for it."""
+    keys = tables.store(keys)
+    marks = keys.withColumn("_bad", F.lit(True))
+    rows = rows.join(F.broadcast(marks) if keys.count() <= FEW_KEYS else marks, keys.columns, "left")
+    return rows.withColumn("_reason", F.when(F.col("_reason").isNull() & F.col("_bad"), F.lit(reason))
+                                       .otherwise(F.col("_reason"))).drop("_bad")
+
+
+def _stage(spec: TableSpec, raw: DataFrame, loaded: dict[str, DataFrame], tables: ScratchTables) -> DataFrame:
     """Distinct rows of one table with ``_reason`` (NULL = load it)."""
     cols = spec.column_names
-    rows = raw.distinct()
+    rows = raw
     if spec.name == "products" and "category_translation" in loaded:
         rows = Q.null_unmatched_category(rows, loaded["category_translation"])
     rows = rows.withColumn("_reason", _local_reason(spec))
-    if spec.name == "order_reviews":
-        ok = rows.where(F.col("_reason").isNull()).drop("_reason")
-        rows = dedup_reviews(ok).withColumn("_reason", F.lit(None).cast("string")) \
+    passed = rows.where(F.col("_reason").isNull())
+    one_per_id = spec.name == "order_reviews"
+    rows = rows.distinct()
+    if one_per_id:
+        rows = dedup_reviews(passed.drop("_reason")).withColumn("_reason", F.lit(None).cast("string")) \
             .unionByName(rows.where(F.col("_reason").isNotNull()))
-    if spec.primary_key:
-        shared = (rows.where(F.col("_reason").isNull()).groupBy(*spec.primary_key)
-                      .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-                      .select(*spec.primary_key, F.lit(True).alias("_shared")))
-        rows = (rows.join(shared, list(spec.primary_key), "left")
-                    .withColumn("_reason", F.when(F.col("_reason").isNull() & F.col("_shared"),
-                                                  F.lit("duplicate_key")).otherwise(F.col("_reason")))
-                    .drop("_shared"))
+    elif spec.primary_key:  # rows of one key that are not all equal
+        content = F.xxhash64(*cols)
+        shared = (passed.groupBy(*spec.primary_key).agg(F.min(content).alias("_low"), F.max(content).alias("_high"))
+                        .where("_low != _high").select(*spec.primary_key))
+        rows = _flagged(rows, shared, "duplicate_key", tables)
     for fk in spec.foreign_keys:
-        if fk.parent not in loaded:
-            continue
-        keys = loaded[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct() \
-                                .withColumn("_found", F.lit(True))
-        orphan = F.col("_reason").isNull() & F.col(fk.column).isNotNull() & F.col("_found").isNull()
-        rows = (rows.join(keys, fk.column, "left")
-                    .withColumn("_reason", F.when(orphan, F.lit(f"orphan_{fk.column}")).otherwise(F.col("_reason")))
-                    .drop("_found"))
+        if fk.parent in loaded:
+            orphans = Q.orphan_counts(passed, fk.column, loaded[fk.parent], fk.parent_column)
+            rows = _flagged(rows, orphans.select(F.col("orphan_value").alias(fk.column)), f"orphan_{fk.column}", tables)
     return rows.select(*cols, "_reason")
 
 
@@ -121,7 +129,7 @@ def constrained_load(spark: SparkSession, root: str, target: str | None = None)
     def load(spec: TableSpec) -> tuple[str, DataFrame, DataFrame]:
         raw = t[spec.name]
         path = f"{target}/tables/{spec.name}"
-        staged = _stage(spec, raw, loaded)
+        staged = _stage(spec, raw, loaded, tables)
         staged = (staged.withColumnRenamed("_reason", "reason").withColumn("table_name", F.lit(spec.name))
                   .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("loaded"))
                                           .otherwise(F.lit("quarantined"))))
@@ -135,10 +143,11 @@ def constrained_load(spark: SparkSession, root: str, target: str | None = None)
                           "rows_quarantined", (rows_in - F.col("_staged")).alias("rows_collapsed")))
         return spec.name, written.where(F.col("outcome") == "loaded").select(spec.column_names), counts
 
-    for level in load_levels():
-        with ThreadPoolExecutor(max_workers=len(level)) as pool:
-            for name, clean, counts in pool.map(load, level):
-                loaded[name], summary[name] = clean, counts
+    with ScratchTables(spark, target) as tables:
+        for level in load_levels():
+            with ThreadPoolExecutor(max_workers=len(level)) as pool:
+                for name, clean, counts in pool.map(load, level):
+                    loaded[name], summary[name] = clean, counts
     out = reduce(lambda a, b: a.unionByName(b), [summary[s.name] for s in LOAD_ORDER])
     return materialize(out, f"{target}/summary")
 

@@ -26,12 +26,17 @@ EVENT_DATES = ("order_purchase_timestamp", "order_approved_at", "order_delivered
                "order_delivered_customer_date")
 
 
+# how far an order has come, for versions with the same dates
+PROGRESS = ("created", "approved", "invoiced", "processing", "shipped", "delivered", "unavailable", "canceled")
+
+
 def latest_versions(orders: DataFrame) -> DataFrame:
     """One row per ``order_id``: the one with the latest event, then the one
-    with the most events on record."""
+    with the most events on record, then the one furthest on by its status."""
     seconds = F.unix_timestamp(F.greatest(*EVENT_DATES).cast("timestamp"))
     events = sum((F.col(c).isNotNull().cast("int") for c in EVENT_DATES), F.lit(0))
-    return keep_first(orders, ["order_id"], [-F.coalesce(seconds, F.lit(-(1 << 40))), -events])
+    progress = F.coalesce(F.array_position(F.lit(list(PROGRESS)), F.col("order_status")), F.lit(0))
+    return keep_first(orders, ["order_id"], [-F.coalesce(seconds, F.lit(-(1 << 40))), -events, -progress])
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -49,8 +54,10 @@ class OrdersTransformedStore:
         return self.table.read()
 
     def merge(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:
-        """Merge a batch of order rows (upserted by ``order_id``) and review
-        rows (added to the pool) and return the updated table.
+        """Merge a batch of order rows (the latest version of each order wins,
+        be it in the batch or stored) and review rows (added to the pool) and
+        return the updated table. So it doesn't matter how versions are dealt to
+        batches or in which order these come.
 
         The pool is replaced last. If a merge breaks off before that, merging
         the batch again still finds which orders its reviews came from.
@@ -70,10 +77,9 @@ class OrdersTransformedStore:
                    .unionByName(contested.select("order_id")).distinct())
         stored_months = self.table.snapshot(
             self.table.stored().join(touched, "order_id", "left_semi").select(PART).distinct(), "months")
-        kept = (self.table.in_months(stored_months).join(touched, "order_id", "left_semi")
-                .join(orders.select("order_id"), "order_id", "left_anti").select(ORDER_COLUMNS))
+        known = self.table.in_months(stored_months).join(touched, "order_id", "left_semi").select(ORDER_COLUMNS)
         pool_rows = self.pool.stored().join(ids, "review_id", "left_anti").unionByName(winners).drop(PART)
-        rebuilt = D.orders_transformed(kept.unionByName(orders), pool_rows.join(touched, "order_id", "left_semi")) \
+        rebuilt = D.orders_transformed(latest_versions(known.unionByName(orders)), pool_rows.join(touched, "order_id", "left_semi")) \
                    .withColumn(PART, month_key("order_purchase_timestamp"))
         months = stored_months.unionByName(orders.select(month_key("order_purchase_timestamp").alias(PART)))
         self.table.replace_partitions(

@@ -30,7 +30,7 @@ class ScratchTables:
         self.paths: dict[int, str] = {}
 
     def store(self, df: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{len(self.paths)}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.folder}/{uuid.uuid4().hex}"
         df.write.parquet(path)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(stored)] = path

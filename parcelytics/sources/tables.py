@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TABLES
@@ -94,11 +94,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     Returns the stored table read back, so later steps start from the written
     files instead of recomputing the plan, and the number of rows written.
     """
-    written = Observation()
-    counted = df.observe(written, F.count(F.lit(1)).alias("rows"))
     with replacing(df.sparkSession, path) as folder:
-        counted.write.partitionBy(*partition_by or []).parquet(folder)
-    return df.sparkSession.read.parquet(folder).select(df.columns), written.get["rows"]
+        df.write.partitionBy(*partition_by or []).parquet(folder)
+    stored = df.sparkSession.read.parquet(folder).select(df.columns)
+    return stored, stored.count()  # reads no columns, only the files' row counts
 
 
 def register_views(spark: SparkSession, root: str, names=None) -> list[str]:

@@ -14,6 +14,8 @@ from parcelytics.streaming import (late_share_by_month_stream, orders_transforme
                                    run_to_completion)
 from parcelytics.streaming.jobs import read_result, read_reviews
 
+from .helpers import frame, ts
+
 
 def same(a, b):
     return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -24,6 +26,19 @@ def raw(spark, small):
     return read_table(spark, small, "shop_orders"), read_table(spark, small, "order_reviews")
 
 
+def test_older_versions_never_win(spark):
+    steps = [("shipped", None), ("delivered", "2022-03-09 10:00:00"), ("canceled", None), ("created", None)]
+    versions = [{"order_id": f"o{i % 2}", "order_status": status, "order_purchase_timestamp": ts("2022-03-01 08:00:00"),
+                 "order_delivered_customer_date": ts(arrived)} for i, (status, arrived) in enumerate(steps)]
+    results = set()
+    for order in ([0, 1, 2, 3], [3, 1, 2, 0], [1, 2, 0, 3]):
+        store = OrdersTransformedStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+        for i in order:
+            store.merge(frame(spark, "shop_orders", [versions[i]]), frame(spark, "order_reviews", []))
+        results.add(tuple((r.order_id, r.order_status) for r in store.current().orderBy("order_id").collect()))
+    assert results == {(("o0", "canceled"), ("o1", "delivered"))}
+
+
 def test_upsert_equals_rebuild_and_is_idempotent(spark, raw):
     orders, reviews = raw
     store = OrdersTransformedStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))

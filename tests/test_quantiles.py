@@ -31,3 +31,11 @@ def test_refinement_matches_numpy(spark, kind):
     got = exact_quantiles(df, "x", probs, buckets=16, max_collect=50)
     want = np.percentile(values, [p * 100 for p in probs])
     assert got == pytest.approx(list(want), rel=1e-12, abs=1e-12)
+
+
+def test_infinite_values_take_the_ends(spark):
+    rng = np.random.default_rng(5)
+    values = [*rng.normal(size=5000).tolist(), *[float("inf")] * 700, -float("inf")]
+    got = exact_quantiles(spark.createDataFrame([(v,) for v in values], "x double"), "x", [0.0, 0.25, 0.5, 0.95])
+    assert got[0] == -float("inf") and got[3] == float("inf")
+    assert got[1:3] == pytest.approx(np.quantile(np.array(sorted(values)[1:]), [(0.25 * 5700 - 1) / 5699, (0.5 * 5700 - 1) / 5699]))
