@@ -9,6 +9,7 @@ from ..functions import delivered, late_flag, late_label, status_label, weekday_
 from ..schemas import ORDER_COLUMNS, REVIEW_COLUMNS
 from .keep_one import keep_first, nulls_last
 
+OPEN_STATUSES = ("approved", "created", "invoiced", "processing", "shipped")  # still under way
 REVIEW_FIELDS = [c for c in REVIEW_COLUMNS if c != "order_id"]
 ORDERS_TRANSFORMED_COLUMNS = ORDER_COLUMNS + ["is_late", "delivery_delay_days"] + REVIEW_FIELDS
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ..operators import delivery as D
 from ..operators import payments as P
 from ..operators import reports as R
+from ..operators.review_words import late_review_words as compare_words
+from ..operators.survival import delivery_time_curve as delivery_curve
 from ..schemas import ORDER_COLUMNS, REPORT_ORDER, TABLES
 from ..sources import replace_table
 from ..sources.scratch import ScratchTables
@@ -187,6 +189,16 @@ def payment_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return P.payment_mismatches(t["shop_orders"], t["order_items"], t["order_payments"])
 
 
+def delivery_time_curve(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return delivery_curve(t["shop_orders"], t["customers"], D.OPEN_STATUSES)
+
+
+def late_review_words(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return compare_words(t["shop_orders"], t["order_reviews"])
+
+
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
     return R.table_shape(RawTables(spark, root).subset(REPORT_ORDER))
 
@@ -400,3 +412,40 @@ done AS (SELECT {LATE_LABEL_EXPR} = 1 AS is_late,
 SELECT is_late, count(*) AS delivered_orders, count(*) FILTER (WHERE followed) AS followed_orders,
   count(*) FILTER (WHERE followed) / count(*) AS repeat_share
 FROM done GROUP BY is_late"""
+
+DELIVERY_TIME_CURVE_SQL = """WITH now AS (
+  SELECT greatest(max(order_purchase_timestamp), max(order_delivered_customer_date)) AS at FROM shop_orders),
+ended AS (
+  SELECT upper(trim(c.customer_state)) AS customer_state, o.order_purchase_timestamp AS start,
+         o.order_status = 'delivered' AS done, coalesce(o.order_delivered_customer_date, now.at) AS stop
+  FROM shop_orders o JOIN customers c USING (customer_id), now
+  WHERE (o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL)
+     OR (o.order_status IN ('approved', 'created', 'invoiced', 'processing', 'shipped')
+         AND o.order_delivered_customer_date IS NULL)),
+counts AS (
+  SELECT customer_state, CAST(floor(date_diff('microsecond', start, stop) / 86400000000.0) AS INTEGER) AS days,
+         count(*) AS orders, count(*) FILTER (WHERE done) AS delivered
+  FROM ended WHERE stop >= start GROUP BY ALL),
+risk AS (
+  SELECT *, CAST(sum(orders) OVER (PARTITION BY customer_state ORDER BY days DESC) AS BIGINT) AS at_risk FROM counts)
+SELECT customer_state, days, at_risk, delivered,
+       1 - product(1 - delivered / at_risk) OVER (PARTITION BY customer_state ORDER BY days) AS arrived_share
+FROM risk WHERE delivered > 0"""
+
+LATE_REVIEW_WORDS_SQL = f"""WITH {REVIEWS_BY_ID_CTE},
+messages AS (
+  SELECT r.order_id, nfc_normalize(lower(r.review_comment_message)) AS text, {LATE_LABEL_EXPR} AS late
+  FROM reviews_by_id r JOIN shop_orders o ON r.order_id = o.order_id
+  WHERE r.review_comment_message IS NOT NULL AND o.order_status = 'delivered'),
+totals AS (
+  SELECT count(DISTINCT order_id) FILTER (WHERE late = 1) AS late, count(DISTINCT order_id) FILTER (WHERE late = 0) AS other
+  FROM messages),
+words AS (
+  SELECT DISTINCT order_id, late, unnest(regexp_extract_all(text, '\\p{{L}}[\\p{{L}}\\p{{M}}]*')) AS word FROM messages),
+counts AS (
+  SELECT word, count(*) FILTER (WHERE words.late = 1) AS late_orders, count(*) FILTER (WHERE words.late = 0) AS on_time_orders
+  FROM words GROUP BY word)
+SELECT word, late_orders, on_time_orders, late_orders / nullif(totals.late, 0) AS late_rate,
+       on_time_orders / nullif(totals.other, 0) AS on_time_rate,
+       late_orders / nullif(totals.late, 0) - on_time_orders / nullif(totals.other, 0) AS rate_gap
+FROM counts, totals"""

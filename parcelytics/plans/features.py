@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features as FE
 from ..operators import geo as G
+from ..operators.like_orders import lateness_score_gaps, with_overall_gap
+from ..operators.reports import review_totals_per_order
 from ..sources import query_tables, replace_table
 from ..sources.scratch import ScratchTables
 from .common import RawTables, materialize, output_dir
+from .delivery import REVIEWS_BY_ID_CTE
 from .geography import centroids, routes_cte, routes_with_distance
 
 
@@ -108,6 +111,14 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     return FE.feature_matrix(build_order_features(spark, root).table)
 
 
+def lateness_score_effect(spark: SparkSession, root: str) -> DataFrame:
+    """The score gap between late and on-time orders among like orders, and
+    over all groups of them."""
+    t = RawTables(spark, root)
+    groups = lateness_score_gaps(featured_orders(t), review_totals_per_order(t["order_reviews"]))
+    return with_overall_gap(materialize(groups, output_dir(spark, root, "like_orders")))
+
+
 # One row for each item of a delivered order, with its order, customer, product
 # and seller: the source of the features as a SQL text. It is standard SQL, so it
 # is its own reference.
@@ -198,3 +209,27 @@ labels AS (SELECT CAST(coalesce(order_delivered_customer_date > order_estimated_
 counts AS (SELECT is_late, count(*) AS c FROM labels GROUP BY is_late)
 SELECT CAST(arg_max(is_late, c * 2 - is_late) AS INTEGER) AS majority_class,
        max(c) / sum(c) AS accuracy FROM counts"""
+
+LATENESS_SCORE_EFFECT_SQL = f"""WITH {ROLLUP_CTE}, {REVIEWS_BY_ID_CTE},
+scores AS (SELECT order_id, avg(review_score) AS score FROM reviews_by_id WHERE review_score IS NOT NULL GROUP BY order_id),
+orders_alike AS (
+  SELECT CAST(CASE WHEN price >= 400 THEN 400 WHEN price >= 200 THEN 200 WHEN price >= 100 THEN 100
+                   WHEN price >= 50 THEN 50 WHEN price >= 25 THEN 25 ELSE 0 END AS INTEGER) AS price_band,
+         CAST(floor(distance_km / 250) * 250 AS INTEGER) AS distance_band,
+         CAST(floor(floor(date_diff('microsecond', order_purchase_timestamp, order_estimated_delivery_date) / 86400000000.0) / 7)
+              AS INTEGER) AS promise_weeks,
+         coalesce(order_delivered_customer_date > order_estimated_delivery_date, false) AS late, score
+  FROM rollup JOIN scores USING (order_id)
+  WHERE distance_km IS NOT NULL AND order_purchase_timestamp IS NOT NULL AND order_estimated_delivery_date IS NOT NULL),
+groups AS (
+  SELECT price_band, distance_band, promise_weeks, count(*) FILTER (WHERE late) AS late_orders,
+         count(*) FILTER (WHERE NOT late) AS on_time_orders, avg(score) FILTER (WHERE late) AS avg_score_late,
+         avg(score) FILTER (WHERE NOT late) AS avg_score_on_time
+  FROM orders_alike GROUP BY ALL),
+gaps AS (SELECT *, avg_score_on_time - avg_score_late AS score_gap FROM groups)
+SELECT * FROM gaps
+UNION ALL
+SELECT NULL, NULL, NULL, coalesce(sum(late_orders), 0), coalesce(sum(on_time_orders), 0),
+       sum(avg_score_late * late_orders) / sum(late_orders), sum(avg_score_on_time * late_orders) / sum(late_orders),
+       sum(score_gap * late_orders) / sum(late_orders)
+FROM gaps WHERE score_gap IS NOT NULL"""

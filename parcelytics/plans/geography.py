@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import geo as G
 from ..operators import reports as R
 from ..operators.quality import null_profile
+from ..operators.zip_areas import fill_zip_coordinates
 from ..sources.scratch import ScratchTables
 from .common import RawTables, materialize, output_dir, store_reports
 
@@ -133,6 +134,15 @@ def geo_quality_report_job(spark: SparkSession, root: str) -> GeoQualityReport:
         return GeoQualityReport(order_distances.result(), **audits)
 
 
+def fill_missing_zip_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of every customer and seller zip, if need be those of the
+    smallest known area around it."""
+    t = RawTables(spark, root)
+    zips = t["customers"].select(F.col("customer_zip_code_prefix").alias("zip_code_prefix")).union(
+        t["sellers"].select("seller_zip_code_prefix"))
+    return fill_zip_coordinates(zips, centroids(t))
+
+
 def late_share_by_lane(spark: SparkSession, root: str) -> DataFrame:
     """Late share per (seller state, customer state) lane of delivered orders."""
     t = RawTables(spark, root)
@@ -270,3 +280,21 @@ SELECT band_start_km, band_start_km + 250 AS band_end_km, count(*) AS delivered_
        CAST(sum(is_late) AS BIGINT) AS late_orders, CAST(sum(is_late) AS DOUBLE) / count(*) AS late_share,
        avg(CAST(delay AS DOUBLE)) AS avg_delay_days
 FROM banded GROUP BY band_start_km"""
+
+FILL_ZIP_COORDINATES_SQL = f"""WITH {CENTROIDS_CTE},
+known AS (SELECT * FROM centroids WHERE {valid_sql("lat", "lng")}),
+zips AS (
+  SELECT customer_zip_code_prefix AS zip_code_prefix FROM customers WHERE customer_zip_code_prefix IS NOT NULL
+  UNION SELECT seller_zip_code_prefix FROM sellers WHERE seller_zip_code_prefix IS NOT NULL),
+sizes AS (SELECT unnest(range(1, 30)) AS size),
+areas AS (
+  SELECT substr(zip_code_prefix, 1, size) AS part, avg(lat) AS lat, avg(lng) AS lng
+  FROM known, sizes WHERE size <= length(zip_code_prefix) GROUP BY part),
+matches AS (
+  SELECT z.zip_code_prefix, max_by(a, size) AS area
+  FROM zips z, sizes JOIN areas a ON a.part = substr(z.zip_code_prefix, 1, size)
+  WHERE size <= length(z.zip_code_prefix) GROUP BY z.zip_code_prefix)
+SELECT z.zip_code_prefix, k.lat IS NOT NULL AS is_known,
+       CASE WHEN k.lat IS NOT NULL THEN z.zip_code_prefix ELSE m.area.part END AS matched_prefix,
+       coalesce(k.lat, m.area.lat) AS lat, coalesce(k.lng, m.area.lng) AS lng
+FROM zips z LEFT JOIN known k USING (zip_code_prefix) LEFT JOIN matches m USING (zip_code_prefix)"""

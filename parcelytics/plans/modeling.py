@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +19,15 @@ from ..functions import late_label
 from ..operators import evaluation as E
 from ..operators import features as FE
 from ..operators import model as M
+from ..operators.calibration import calibrated, fit_calibration, reliability
+from ..operators.delivery import OPEN_STATUSES
+from ..operators.importance import permutation_importance as importance_by_scrambling
 from ..operators.quantiles import exact_quantiles
+from ..operators.ranking import auc_by_group
 from ..sources import latest_version, replace_table, replacing
 from .common import RawTables, fetched, materialize, output_dir, store_reports
 from .features import build_order_features, delivered_item_facts, featured_orders
 
-OPEN_STATUSES = ("approved", "created", "invoiced", "processing", "shipped")
-
 
 @dataclass
 class ModelRun:
@@ -191,6 +195,71 @@ def feature_importances(spark: SparkSession, root: str) -> DataFrame:
     return importances_frame(spark, fit_model(spark, root).model)
 
 
+def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
+    """What the model loses on the hold-out when one feature is scrambled."""
+    fitted = fit_model(spark, root)
+    return importance_by_scrambling(fitted.model, fitted.test)
+
+
+DISTANCE_SETS = {"none": (), "same_state": ("same_state",), "distance_km": ("distance_km",),
+                 "both": ("same_state", "distance_km")}
+
+
+def distance_feature_gain(spark: SparkSession, root: str, num_trees: int = 100, max_depth: int = 10,
+                          seed: int = 42) -> DataFrame:
+    """The model with and without each of the two features that tell how far
+    an order travels, fitted and tested on the same orders."""
+    fitted = fit_model(spark, root, num_trees=num_trees, max_depth=max_depth, seed=seed)
+    train = E.with_class_weights(fitted.train, fitted.weights)
+    others = [f for f in FE.FEATURE_NAMES if f not in DISTANCE_SETS["both"]]
+    parts = []
+    for name, more in DISTANCE_SETS.items():
+        used = [f for f in FE.FEATURE_NAMES if f in others or f in more]
+        model = fitted.model if name == "both" else M.train_late_classifier(
+            train, num_trees=num_trees, max_depth=max_depth, seed=seed, feature_names=used)
+        parts.append(M.predict_late(model, fitted.test).select(
+            F.lit(name).alias("feature_set"), "is_late", "late_probability", "prediction"))
+    scored = materialize(reduce(DataFrame.unionByName, parts), output_dir(spark, root, "distance_feature_gain"))
+    late, alarm = F.col("is_late") == 1, F.col("prediction") == 1
+
+    def share(of):
+        return F.coalesce(F.try_divide(F.count_if(late & alarm).cast("double"), F.count_if(of)), F.lit(0.0))
+
+    return scored.groupBy("feature_set").agg(
+        F.count(F.lit(1)).alias("holdout_orders"), F.count_if(late).alias("late_orders"),
+        share(alarm).alias("precision"), share(late).alias("recall")).join(auc_by_group(scored, "feature_set"), "feature_set")
+
+
+def calibrated_dir(spark: SparkSession, root: str) -> str:
+    return output_dir(spark, root, "models", "calibrated_late_delivery")
+
+
+def calibrated_late_risk(spark: SparkSession, root: str, num_trees: int = 100, max_depth: int = 10,
+                         seed: int = 42) -> DataFrame:
+    """Chances of arriving late for the hold-out orders of the lateness model.
+
+    A fifth of the training orders is set aside; the forest fitted on the rest
+    scores them, and their labels correct its scores. The corrected model is
+    saved for ``score_open_orders`` with ``calibrate``, and its reliability on
+    the hold-out is stored."""
+    features = build_order_features(spark, root)
+    split = E.stratified_split(features.table, seed=seed)
+    train = E.stratified_split(split.where(F.col("split") == "train").drop("split"), seed=seed)
+    split, train = (materialize(df, output_dir(spark, root, "calibration_split")) for df in (split, train))
+    rest, aside = (train.where(F.col("split") == part) for part in ("train", "test"))
+    forest = M.train_late_classifier(E.with_class_weights(rest, fetched(E.balanced_class_weights(rest))),
+                                     num_trees=num_trees, max_depth=max_depth, seed=seed)
+    correction = fit_calibration(M.predict_late(forest, aside))
+    with replacing(spark, calibrated_dir(spark, root)) as folder:
+        M.save_model(forest, f"{folder}/pipeline")
+        M.save_model(correction, f"{folder}/correction")
+        spark.createDataFrame([(features.fill_value,)], "fill_value double").write.parquet(f"{folder}/fill_value")
+    chances = materialize(calibrated(correction, M.predict_late(forest, split.where(F.col("split") == "test"))).select(
+        "order_id", "is_late", "raw_probability", "late_probability"), output_dir(spark, root, "calibrated_late_risk"))
+    store_reports(spark, root, "calibrated_late_risk", {"reliability": lambda: reliability(chances)})
+    return chances
+
+
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     return E.stratified_split(build_order_features(spark, root).table).select("order_id", "is_late", "split")
 
@@ -222,11 +291,18 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
                                                   F.col("prediction").alias("prediction_reloaded"))
 
 
-def score_open_orders(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+def score_open_orders(spark: SparkSession, root: str, target: str | None = None, calibrate: bool = False) -> DataFrame:
     """Score orders that are not delivered yet with the saved model and write
-    the flagged orders."""
-    model, fill = _saved_or_trained(spark, root)
+    the flagged orders. With ``calibrate``, the model saved by
+    ``calibrated_late_risk`` is used, whose probabilities are true chances."""
     rows = FE.order_features(featured_orders(RawTables(spark, root), statuses=OPEN_STATUSES))
-    scored = M.predict_late(model, FE.impute(rows, fill)).select("order_id", "late_probability", "prediction")
+    if calibrate:
+        folder = calibrated_dir(spark, root)
+        model, fill = load_saved(spark, folder)
+        correction = IsotonicRegressionModel.load(f"{latest_version(spark, folder)}/correction")
+        scored = calibrated(correction, M.predict_late(model, FE.impute(rows, fill)))
+    else:
+        model, fill = _saved_or_trained(spark, root)
+        scored = M.predict_late(model, FE.impute(rows, fill))
     target = target or output_dir(spark, root, "open_order_scores")
-    return replace_table(scored, target)[0]
+    return replace_table(scored.select("order_id", "late_probability", "prediction"), target)[0]
