@@ -7,9 +7,10 @@ batch changes. Every write is idempotent, so a batch replayed after a
 failure leaves the same table.
 """
 
+from .alerts import OverdueAlerts, overdue_alerts_stream
 from .jobs import (
     late_share_by_month_stream, orders_transformed_stream, review_dedup_stream, run_to_completion,
 )
 
-__all__ = ["late_share_by_month_stream", "orders_transformed_stream", "review_dedup_stream",
-           "run_to_completion"]
+__all__ = ["OverdueAlerts", "late_share_by_month_stream", "orders_transformed_stream", "overdue_alerts_stream",
+           "review_dedup_stream", "run_to_completion"]

@@ -23,7 +23,7 @@ from ..sources.partitioned import PART, MonthPartitionedTable, month_key
 REVIEW_COLUMNS = ORDER_REVIEWS.column_names
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, output_mode: str, trigger: dict | None) -> StreamingQuery:
+def start_job(stream: DataFrame, handler, checkpoint: str, output_mode: str, trigger: dict | None) -> StreamingQuery:
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(handler))
@@ -67,7 +67,7 @@ def orders_transformed_stream(orders: DataFrame, reviews: DataFrame, store_path:
         finally:
             batch.unpersist()
 
-    return _start(tagged_orders.unionByName(tagged_reviews), merge, checkpoint, "append", trigger)
+    return start_job(tagged_orders.unionByName(tagged_reviews), merge, checkpoint, "append", trigger)
 
 
 def review_dedup_stream(reviews: DataFrame, table_path: str, checkpoint: str,
@@ -94,7 +94,7 @@ def review_dedup_stream(reviews: DataFrame, table_path: str, checkpoint: str,
         months = old.unionByName(new.select(PART))
         table.replace_partitions(table.in_months(months).join(ids, "review_id", "left_anti").unionByName(new), months)
 
-    return _start(updates, upsert, checkpoint, "update", trigger)
+    return start_job(updates, upsert, checkpoint, "update", trigger)
 
 
 MONTHLY_SCHEMA = T.StructType([
@@ -124,7 +124,7 @@ def late_share_by_month_stream(orders: DataFrame, table_path: str, checkpoint: s
         key = (F.col("purchase_year") * 100 + F.col("purchase_month")).cast("int")
         table.replace_partitions(batch.withColumn(PART, key))
 
-    return _start(counts, replace, checkpoint, "update", trigger)
+    return start_job(counts, replace, checkpoint, "update", trigger)
 
 
 def read_result(spark: SparkSession, table_path: str) -> DataFrame:
