@@ -25,6 +25,8 @@ from .words import binary_parts, span_hashes, text_slices
 
 MISSED = 1e-6  # accepted chance that a pair at the similarity limit is missed
 MIX = np.uint64(0xBF58476D1CE4E5B9)
+MANY_PAIRS = 10_000  # of one hub; beyond it, pairs are counted in blocks
+BLOCK_SHINGLES = 200_000
 
 
 def match_threshold(similarity: Fraction, coordinates: int) -> int:
@@ -128,7 +130,83 @@ def post(classes: DataFrame, coordinates: int, threshold: int) -> DataFrame:
     return held.where(F.size("held") >= threshold).select("set_key", F.explode(rare["value"]).alias("value"))
 
 
-def link_classes(postings: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+def shared_shingles(left: list[np.ndarray], right: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    common = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    sides = []
+    for sets in (left, right):
+        row, value = np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate(sets)
+        at = np.minimum(np.searchsorted(common, value), max(len(common) - 1, 0))
+        held = common[at] == value if len(common) else np.zeros(len(value), bool)
+        order = np.argsort(at[held], kind="stable")
+        sides.append((row[held][order], at[held][order]))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(common), columns):
+        parts = []
+        for (row, at), sets in zip(sides, (left, right)):
+            some = slice(*np.searchsorted(at, [start, start + columns]))
+            part = np.zeros((len(sets), columns), np.float32)
+            part[row[some], at[some] - start] = 1
+            parts.append(part)
+        shared += parts[0] @ parts[1].T
+    return shared.astype(np.int64)
+
+
+def link_blocks(similarity: Fraction, threshold: int):
+    """Links between two blocks of classes that are still apart: pairs whose
+    signatures agree on ``threshold`` coordinates are compared on full sets.
+    At most one link for each class comes out, however many pairs are similar."""
+    up, down = similarity.numerator, similarity.denominator
+
+    def link(left: pa.Table, right: pa.Table) -> pa.Table:
+        links: list[tuple[int, int]] = []
+        if len(left) and len(right):
+            signs = [np.stack(t.column("signature").to_numpy()) for t in (left, right)]
+            agreeing = np.zeros((len(left), len(right)), np.int16)
+            for a, b in zip(signs[0].T, signs[1].T):
+                agreeing += a[:, None] == b
+            homes = [t.column("component").to_numpy() for t in (left, right)]
+            wanted = (agreeing >= threshold) & (homes[0][:, None] != homes[1])
+            rows, columns = np.flatnonzero(wanted.any(axis=1)), np.flatnonzero(wanted.any(axis=0))
+            if len(rows):
+                sets = [t.column("hashes").take(pa.array(some)).to_numpy() for t, some in ((left, rows), (right, columns))]
+                sizes = [np.array([len(s) for s in side]) for side in sets]
+                similar = shared_shingles(list(sets[0]), list(sets[1])) * (up + down) >= (sizes[0][:, None] + sizes[1]) * up
+                roots: dict[int, int] = {}
+
+                def root(x: int) -> int:
+                    while roots.setdefault(x, x) != x:
+                        roots[x] = x = roots[roots[x]]
+                    return x
+
+                keys = [t.column("set_key").to_numpy() for t in (left, right)]
+                for i, j in zip(*(x.tolist() for x in np.nonzero(similar & wanted[np.ix_(rows, columns)]))):
+                    i, j = rows[i], columns[j]
+                    a, b = root(int(homes[0][i])), root(int(homes[1][j]))
+                    if a != b:
+                        roots[a] = b
+                        links.append((int(keys[0][i]), int(keys[1][j])))
+        return pa.table({c: pa.array([pair[i] for pair in links], pa.int64()) for i, c in enumerate("ab")})
+
+    return link
+
+
+def link_large_groups(members: DataFrame, large: DataFrame, sets: DataFrame, signatures: DataFrame, similarity: Fraction,
+                      threshold: int) -> DataFrame:
+    """Links between the classes of one hub where many are not similar to it.
+    Every block of those meets every block of all, in a task of its own."""
+    rows = members.select("hub", "set_key", "linked", "component").join(large, "hub").join(
+        sets.select("set_key", "hashes"), "set_key").join(signatures, "set_key").withColumn(
+        "own", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = rows.where("NOT linked").withColumnRenamed("own", "left_block").withColumn("right_block", other)
+    renewed = rows.select(*[F.col(c).alias(c) for c in rows.columns])  # apart from the left side's columns
+    right = renewed.withColumnRenamed("own", "right_block").withColumn("left_block", other)
+    key = ["hub", "left_block", "right_block"]
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(link_blocks(similarity, threshold), "a long, b long")
+
+
+def link_classes(postings: DataFrame, sets: DataFrame, signatures: DataFrame, similarity: Fraction, threshold: int) -> DataFrame:
     """Links between classes, enough to connect all that similar pairs connect.
 
     Under each value every class is compared with one hub: the most typical
@@ -136,7 +214,9 @@ def link_classes(postings: DataFrame, sets: DataFrame, similarity: Fraction) ->
     hub are connected by that. If a class is not similar to its hub but to some
     other class under the same value, those two either share a shingle that the
     hub lacks, or nearly all they have is in the hub. So only such pairs are
-    compared, and a group costs about as many comparisons as it has members.
+    compared. Where these are many, as among texts of which each differs from
+    most others by just too much, they are counted in blocks, without a row for
+    each pair.
     """
     up, down = similarity.numerator, similarity.denominator
     held = sets.select("set_key", F.explode("hashes").alias("shingle"))
@@ -163,6 +243,12 @@ def link_classes(postings: DataFrame, sets: DataFrame, similarity: Fraction) ->
     joined = connected_components(links).withColumnRenamed("node", "set_key")
     members = members.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
 
+    apart = F.count_if(~F.col("linked"))
+    large = settled(members.groupBy("hub").agg((apart * F.count("*")).alias("pairs"), F.ceil(
+        F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")).where(F.col("pairs") > MANY_PAIRS).select("hub", "blocks"))
+    links = links.union(link_large_groups(members, large, sets, signatures, similarity, threshold))
+    members = members.join(large, "hub", "left_anti")
+
     def pairs(found: DataFrame, others: DataFrame, keys: list[str], bound: str) -> DataFrame:
         """Pairs of a class apart from its hub and another one, in different
         components, that have enough in ``bound`` to be similar."""
@@ -220,7 +306,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = shingle_sets(again, shingle_words, None).join(wanted.select("set_key"), "set_key", "left_semi")
     sets = settled(sets.groupBy("set_key").agg(F.any_value("n_shingles").alias("n_shingles"), F.any_value("hashes").alias("hashes")))
 
-    components = connected_components(link_classes(postings, sets, limit)).withColumnRenamed("node", "set_key")
+    signatures = classes.select("set_key", F.col("hashes").alias("signature"))
+    links = link_classes(postings, sets, signatures, limit, match_threshold(limit, coordinates))
+    components = connected_components(links).withColumnRenamed("node", "set_key")
     rows = rows.drop("hashes").join(components, "set_key", "left").withColumns({
         "component": F.coalesce("component", "set_key"),
         "wordless": F.when(F.col("n_shingles") == 0, F.col("row")).otherwise(-1)})

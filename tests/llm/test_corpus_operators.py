@@ -124,6 +124,30 @@ def test_near_duplicates(spark):
     assert len(got) == len(rows) and sum(r.kept for r in got) == len(set(root.values()))
 
 
+def components_by_brute_force(texts, length, percent):
+    sets = [shingle_set(t.lower(), length) for t in texts]
+    found = [*range(len(sets))]
+    for a, one in enumerate(sets):
+        for b in range(a):
+            both = len(one & sets[b])
+            if found[a] != found[b] and 100 * both >= percent * (len(one) + len(sets[b]) - both):
+                found = [min(found[a], found[b]) if f in (found[a], found[b]) else f for f in found]
+    return found
+
+
+def test_near_duplicates_among_texts_of_optional_sections(spark):
+    # like product pages: a common core and some of forty sections, so most pairs just fall short of the limit
+    rng = random.Random(8)
+    core, sections = ([f"{kind}{i}" for i in range(n)] for kind, n in (("core", 200), ("part", 40)))
+    texts, chosen = [], []
+    for i in range(400):
+        chosen = chosen[1:] if i % 9 == 8 else [s for s in sections if rng.random() < 0.5]
+        texts.append(" ".join([*core, *(f"{s} {s}a {s}b" for s in chosen)]))
+    want = components_by_brute_force(texts, 3, 85)
+    got = near_duplicates(table(spark, [(i, t, "s") for i, t in enumerate(texts)]), shingle_words=3, similarity=0.85)
+    assert [r.component_id for r in got.orderBy("doc_id").collect()] == want and len(set(want)) > 20
+
+
 def test_near_duplicates_without_ids(spark):
     words = [f"w{i}" for i in range(100)]
     rows = [(None, " ".join(words), "s"), (None, " ".join([*words[:-1], "other"]), "s"), (1, "another text of a few words", "s")]
