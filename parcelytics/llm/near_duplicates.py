@@ -193,13 +193,13 @@ def link_blocks(similarity: Fraction, threshold: int):
 
 def link_large_groups(members: DataFrame, large: DataFrame, sets: DataFrame, signatures: DataFrame, similarity: Fraction,
                       threshold: int) -> DataFrame:
-    """Links between the classes of one hub where many are not similar to it.
-    Every block of those meets every block of all, in a task of its own."""
-    rows = members.select("hub", "set_key", "linked", "component").join(large, "hub").join(
+    """Links between the classes of one hub where many are outside its ``main``
+    component. Every block of those meets every block of all, in a task of its own."""
+    rows = members.select("hub", "set_key", "component").join(large, "hub").join(
         sets.select("set_key", "hashes"), "set_key").join(signatures, "set_key").withColumn(
         "own", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = rows.where("NOT linked").withColumnRenamed("own", "left_block").withColumn("right_block", other)
+    left = rows.where("component != main").withColumnRenamed("own", "left_block").withColumn("right_block", other)
     renewed = rows.select(*[F.col(c).alias(c) for c in rows.columns])  # apart from the left side's columns
     right = renewed.withColumnRenamed("own", "right_block").withColumn("left_block", other)
     key = ["hub", "left_block", "right_block"]
@@ -243,11 +243,16 @@ def link_classes(postings: DataFrame, sets: DataFrame, signatures: DataFrame, si
     joined = connected_components(links).withColumnRenamed("node", "set_key")
     members = members.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
 
-    apart = F.count_if(~F.col("linked"))
-    large = settled(members.groupBy("hub").agg((apart * F.count("*")).alias("pairs"), F.ceil(
-        F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")).where(F.col("pairs") > MANY_PAIRS).select("hub", "blocks"))
+    # Only pairs across components are open, and one of each lies outside the
+    # largest component that a hub's classes are in.
+    by_component = members.groupBy("hub", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    apart = settled(by_component.groupBy("hub").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"),
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks")).where(F.col("all") > F.col("most")))
+    many = (F.col("all") - F.col("most")) * F.col("all") > MANY_PAIRS
+    large = apart.where(many).select("hub", "main", "blocks")
     links = links.union(link_large_groups(members, large, sets, signatures, similarity, threshold))
-    members = members.join(large, "hub", "left_anti")
+    members = members.join(apart.where(~many).select("hub"), "hub")
 
     def pairs(found: DataFrame, others: DataFrame, keys: list[str], bound: str) -> DataFrame:
         """Pairs of a class apart from its hub and another one, in different

@@ -209,21 +209,24 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 20, id
             visits = queries.column("leaves").combine_chunks()
             visitor = np.repeat(np.arange(len(queries)), visits.value_lengths().to_numpy())
             visited = visits.flatten().to_numpy()
-            for number in np.unique(leaf):
-                first, last = np.searchsorted(leaf, [number, number + 1])
-                own = visitor[visited == number]
-                for start in range(0, len(own), 256):
-                    some = own[start:start + 256]
-                    row, column = best(asked[some] @ at[first:last].T, ids[first:last], count + 1)
-                    row, column = some[row], column + first
-                    # summed in the same order for every pair
-                    found.append((row, column, (asked[row] * at[column]).sum(axis=1)))
-            row, column, score = map(np.concatenate, zip(*found))
-            order = np.lexsort((ids[column], -score, row))
-            row, column, score = row[order], column[order], score[order]
-            nearest = np.arange(len(row)) - np.searchsorted(row, row) <= count
-            found = [(queries.column("query").to_numpy()[row[nearest]], ids[column[nearest]], score[nearest])]
-        return pa.table(dict(zip(("query", "point", "score"), found[0])))
+            numbers, starts = np.unique(leaf, return_index=True)
+            by_id = np.argsort(ids)
+            for start in range(0, len(queries), 256):
+                some = slice(start, start + 256)
+                scores = np.full((len(asked[some]), len(ids)), -np.inf)
+                own = (visitor >= start) & (visitor < start + 256)
+                for number, first, last in zip(numbers, starts, [*starts[1:], len(ids)]):
+                    here = visitor[own & (visited == number)] - start
+                    if len(here):
+                        scores[here, first:last] = asked[some][here] @ at[first:last].T
+                row, column = best(scores[:, by_id], ids[by_id], count + 1)
+                column = by_id[column]
+                row, column = (x[np.isfinite(scores[row, column])] for x in (row, column))
+                # summed in the same order for every pair
+                exact = (asked[some][row] * at[column]).sum(axis=1)
+                found.append((queries.column("query").to_numpy()[some][row], ids[column], exact))
+        found = [np.concatenate(x) for x in zip(*found)]
+        return pa.table(dict(zip(("query", "point", "score"), found)))
 
     key = ["part", "point_block", "query_block"]
     hits = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(compare, "query long, point long, score double")
