@@ -11,6 +11,11 @@ def hadoop_path(spark: SparkSession, path: str):
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = hadoop_path(spark, path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     target = hadoop_path(spark, path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..sources import latest_version, replace_table, stored_table
 from ..sources.partitioned import PART, MonthPartitionedTable, month_key
-from ..sources.scratch import ScratchTables
+from ..sources.scratch import ScratchTables, path_exists
 from .jobs import start_job
 
 PROMISE, ARRIVAL = "order_estimated_delivery_date", "order_delivered_customer_date"
@@ -50,8 +50,7 @@ class OverdueAlerts:
 
     def log(self) -> DataFrame:
         """Every alert ``raised`` or ``withdrawn``, with the batch that did it."""
-        return self.spark.read.schema("order_id string, event string, batch long").option(
-            "recursiveFileLookup", True).parquet(f"{self.path}/log")
+        return self.spark.read.schema("order_id string, event string, batch long").parquet(f"{self.path}/log")
 
     def take_in(self, changed: DataFrame, batch: int) -> None:
         """Bring the alerts up to date with the orders that a batch changed.
@@ -82,11 +81,11 @@ class OverdueAlerts:
         replace_table(self.spark.createDataFrame([(clock,)], "clock timestamp_ntz"), f"{self.path}/clock")
 
     def _log_changes(self, old: DataFrame, new: DataFrame, batch: int) -> None:
-        path = f"{self.path}/log/{batch}"
-        if latest_version(self.spark, path) is None:
+        path = f"{self.path}/log/batch={batch}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):  # which Spark writes last
             raised = new.join(old, "order_id", "left_anti").select("order_id", F.lit("raised").alias("event"))
             withdrawn = old.join(new, "order_id", "left_anti").select("order_id", F.lit("withdrawn").alias("event"))
-            replace_table(raised.union(withdrawn).withColumn("batch", F.lit(batch).cast("long")), path)
+            raised.union(withdrawn).write.mode("overwrite").parquet(path)
 
 
 def overdue_alerts_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -44,3 +44,19 @@ def test_model_beats_base_rate_on_hold_out(fitted):
     predicted = sum(r.prediction == 1 for r in rows)
     late = sum(r.is_late == 1 for r in rows)
     assert tp > 0 and tp / predicted > late / len(rows)
+
+
+def test_reports_leave_the_saved_model_alone(spark, small, monkeypatch):
+    from parcelytics.plans import modeling
+    from parcelytics.sources import latest_version
+
+    fit = modeling.fit_model
+    monkeypatch.setattr(modeling, "fit_model", lambda spark, root: fit(spark, root, num_trees=3, max_depth=3))
+    modeling.late_delivery_model(spark, small)
+    saved = latest_version(spark, modeling.model_dir(spark, small))
+    for report in (modeling.feature_importances, modeling.predict_late, modeling.late_alert_thresholds,
+                   modeling.train_late_classifier, modeling.permutation_importance):
+        assert report(spark, small).count()
+    assert latest_version(spark, modeling.model_dir(spark, small)) == saved
+    modeling.save_and_reload_model(spark, small)
+    assert latest_version(spark, modeling.model_dir(spark, small)) != saved
