@@ -25,7 +25,7 @@ from .words import binary_parts, span_hashes, text_slices
 
 MISSED = 1e-6  # accepted chance that a pair at the similarity limit is missed
 MIX = np.uint64(0xBF58476D1CE4E5B9)
-MANY_PAIRS = 10_000  # of one hub; beyond it, pairs are counted in blocks
+MANY_PAIRS = 1_000_000  # rows that joining one hub's classes may make; beyond it, they are compared in blocks
 BLOCK_SHINGLES = 200_000
 
 
@@ -246,10 +246,19 @@ def link_classes(postings: DataFrame, sets: DataFrame, signatures: DataFrame, si
     # Only pairs across components are open, and one of each lies outside the
     # largest component that a hub's classes are in.
     by_component = members.groupBy("hub", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
-    apart = settled(by_component.groupBy("hub").agg(
+    apart = by_component.groupBy("hub").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"),
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks")).where(F.col("all") > F.col("most")))
-    many = (F.col("all") - F.col("most")) * F.col("all") > MANY_PAIRS
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks")).where(F.col("all") > F.col("most"))
+    # what the joins below would make: a row for each pair and shingle beyond
+    # the hub that both have, and for each pair that has enough in the hub
+    sized = members.join(apart, "hub").withColumn("outside", F.col("component") != F.col("main"))
+    least = sized.groupBy("hub").agg(F.min("n_shingles").alias("least"))
+    inner = sized.where("outside").join(least, "hub").where(enough(F.col("shared"), F.col("n_shingles"), F.col("least")))
+    held_beyond = sized.select("hub", "outside", F.explode("beyond").alias("shingle")).groupBy("hub", "shingle").agg(
+        (F.count_if("outside") * F.count("*")).alias("rows"))
+    costs = held_beyond.select("hub", "rows").union(inner.select("hub", "all")).groupBy("hub").agg(F.sum("rows").alias("rows"))
+    apart = settled(apart.join(costs, "hub", "left"))
+    many = F.coalesce(F.col("rows"), F.lit(0)) > MANY_PAIRS
     large = apart.where(many).select("hub", "main", "blocks")
     links = links.union(link_large_groups(members, large, sets, signatures, similarity, threshold))
     members = members.join(apart.where(~many).select("hub"), "hub")

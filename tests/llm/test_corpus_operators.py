@@ -135,7 +135,8 @@ def components_by_brute_force(texts, length, percent):
     return found
 
 
-def test_near_duplicates_among_texts_of_optional_sections(spark):
+def test_near_duplicates_among_texts_of_optional_sections(spark, monkeypatch):
+    monkeypatch.setattr("parcelytics.llm.near_duplicates.MANY_PAIRS", 1000)
     # like product pages: a common core and some of forty sections, so most pairs just fall short of the limit
     rng = random.Random(8)
     core, sections = ([f"{kind}{i}" for i in range(n)] for kind, n in (("core", 200), ("part", 40)))
