@@ -44,14 +44,17 @@ PHRASES = (
     Template("gpl", "general public license", exact=True),
     Template("reserved", "all rights reserved", exact=True),
 )
-#: What licences are called, by label. All words of a name are needed.
+GRANTED = ("licensed", "released", "distributed", "published", "available", "provided", "shared", "dual licensed")
+WORKS = ("work", "text", "document", "book", "file", "image", "software", "code", "program", "data", "dataset")
+#: What licences are called, by label. All words of a name are needed. A name
+#: that has other meanings as well, like MIT, counts only beside words about licences.
 NAMES = {
     "agpl-3.0": (*versions("affero general public license", "3"), *versions("agpl", "3"), "the agplv3", "under agplv3", "agplv3 license"),
     "apache-1.1": (*versions("apache license", "1 1"), *versions("apache software license", "1 1"), "apache 1 1"),
     "apache-2.0": (*versions("apache license", "2"), *versions("apache software license", "2"), "apache 2 0", "apache 2 license",
                    "apache v2 license"),
     "bsd": ("bsd license", "bsd licensed", "bsd style license", "bsd 2 clause", "bsd 3 clause", "bsd 4 clause", "2 clause bsd",
-            "3 clause bsd", "4 clause bsd", "under bsd"),
+            "3 clause bsd", "4 clause bsd", *(f"{granted} under bsd" for granted in GRANTED)),
     "cc-by": ("creative commons attribution",),
     "cc-by-nc": ("cc by nc", "creative commons attribution noncommercial", "creative commons attribution non commercial"),
     "cc-by-nc-nd": ("cc by nc nd", *(f"creative commons attribution {nc} {nd}" for nc in ("noncommercial", "non commercial")
@@ -65,22 +68,30 @@ NAMES = {
     "lgpl-2.0": (*versions("library general public license", "2"), *versions("lgpl", "2")),
     "lgpl-2.1": (*versions("lesser general public license", "2 1"), *versions("lgpl", "2 1")),
     "lgpl-3.0": (*versions("lesser general public license", "3"), *versions("lgpl", "3"), "the lgplv3", "under lgplv3", "lgplv3 license"),
-    "mit": ("mit license", "mit licensed", "under mit", "license identifier mit", "expat license"),
+    "isc": ("isc license", "isc licensed", "license identifier isc"),
+    "mit": ("mit license", "mit licensed", "license identifier mit", "expat license", *(f"{granted} under mit" for granted in GRANTED)),
     "mpl-1.1": (*versions("mozilla public license", "1 1"), *versions("mpl", "1 1")),
     "mpl-2.0": (*versions("mozilla public license", "2"), *versions("mpl", "2")),
     "public-domain": ("dedicated to the public domain", "released into the public domain", "released to the public domain",
-                      "placed in the public domain", "is in the public domain", "public domain dedication", "cc0 1 0",
-                      "cc0 license", "creative commons zero"),
+                      "placed in the public domain", "public domain dedication", "cc0 1 0", "cc0 license", "creative commons zero",
+                      *(f"{work} is in the public domain" for work in WORKS)),
+    "zlib": ("zlib license", "zlib licensed", "zlib libpng license", "license identifier zlib"),
 }
 #: Longer notices, found as well where a few of their words differ.
 NOTICES = (
     Template("apache-2.0", "licensed under the apache license version 2 0", needed="apache 2"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              needed="redistribution"),
+    Template("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+             "disclaimer", needed="redistributions"),
     Template("gpl-3.0", "this work is licensed under the gnu general public license version 3", needed="general 3"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+             "provided that the above copyright notice and this permission notice appear in all copies", needed="permission fee"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", needed="permission"),
     Template("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", needed="mozilla 2"),
     Template("public-domain", "this work has been dedicated to the public domain", needed="public domain"),
+    Template("zlib", "altered source versions must be plainly marked as such and must not be misrepresented as being the original software",
+             needed="altered misrepresented"),
     *(Template(f"{label}-{number.replace(' ', '.')}", f"{name} public license as published by the free software foundation either "
                f"version {number.removesuffix(' 0')} of the license", needed=f"{name} {number.removesuffix(' 0')}")
       for label, name, number in (("gpl", "general", "2 0"), ("gpl", "general", "3 0"), ("lgpl", "lesser general", "2 1"),

@@ -1,6 +1,6 @@
 """Sharding by histogram sort.
 
-Rows are ordered by a hash of their text, so that equal texts are neighbours.
+Rows are ordered by a hash of their text, so that equal texts meet in a shard.
 The boundaries between shards are found by counting, over all rows, the exact
 bytes below candidate boundaries and looking closer where the wanted size lies,
 a byte of the hash at a time. Only then do rows move, once.

@@ -62,25 +62,36 @@ class Model:
         return 1 / (1 + np.exp(-self.intercept - np.bincount(text, self.weights[feature], len(texts))))
 
 
+def draw(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the distinct ``rows``, those with the smallest hashes
+    of all their columns. The same rows are drawn on every run."""
+    rows = rows.withColumn("order", F.xxhash64(*rows.columns))
+    total = rows.count()
+    if total > most:
+        # hashes are uniform, so this share of their range holds about as many rows
+        rows = rows.where(F.col("order") < int(-(1 << 63) + (1 << 64) * (most / total)))
+    rows = settled(rows.dropDuplicates(["order"]))
+    if total > most:
+        drawn = sorted(r.order for r in rows.select("order").collect())  # about ``most`` numbers
+        if len(drawn) > most:
+            rows = rows.where(F.col("order") < drawn[most])
+    return rows.drop("order")
+
+
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", length: int = 5,
-          features: int = 1024, sample_rows: int = 20_000) -> Model:
+          features: int = 1024, sample_rows: int = 20_000, id_col: str = "doc_id") -> Model:
     """Fit the classifier to rows with a text and a label 0 or 1.
 
-    At most ``sample_rows`` rows are used, those with the smallest hashes of
-    their text; ``features`` is the number of n-grams that the regression
-    weighs, those whose shares in toxic and clean texts differ most clearly.
+    At most ``sample_rows`` rows are used, drawn by a hash; rows with the same
+    text but other ids are drawn apart, and repeated rows count once.
+    ``features`` is the number of n-grams that the regression weighs, those
+    whose shares in toxic and clean texts differ most clearly.
     Rows without a label are left out. Without rows of both labels nothing can
     be learnt to tell texts apart, so every text gets a score next to 0.
     """
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).cast("int").alias("label"),
-        F.xxhash64(text_col).alias("order"))
-    total = rows.count()
-    if total > sample_rows:
-        # hashes are uniform, so this share of their range holds about as many rows
-        limit = int(-(1 << 63) + (1 << 64) * (sample_rows / total))
-        rows = rows.where(F.col("order") < limit)
-    rows = settled(rows.drop("order"))
+    rows = draw(labelled.where(F.col(label_col).isin(0, 1)).select(
+        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        F.col(label_col).cast("int").alias("label")), sample_rows)
     toxic, clean = (rows.where(F.col("label") == x).count() for x in (1, 0))
     if not toxic or not clean:
         return Model(np.zeros(0, np.int64), length, np.zeros(1), UNTAUGHT)

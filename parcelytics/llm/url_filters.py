@@ -112,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     placed = usable.withColumn("ranges", ranges("key", end)).select(
         F.explode(F.sequence(F.get("ranges", F.lit(0)), F.get("ranges", F.lit(1)))).alias("range"), "key",
         F.lit(False).alias("is_url"), F.lit(None).cast(pages.schema[id_col].dataType).alias("id"), "host", "path", "verdict")
-    mixed = dealt.unionByName(placed).repartition("range").sortWithinPartitions("range", "key", "is_url")
+    mixed = dealt.unionByName(placed).repartitionById(len(boundaries) + 1, "range").sortWithinPartitions("range", "key", "is_url")
     kind = pages.schema[id_col].dataType.simpleString()
     judged = mixed.mapInArrow(sweep, f"id {kind}, host string, path string, rule string, verdict string")
     return judged.select(F.col("id").alias(id_col), "host", "path", "rule",

@@ -23,7 +23,7 @@ from parcelytics.llm.neighbours import nearest_neighbours
 from parcelytics.llm.queries import documents, toxic_documents
 from parcelytics.llm.sharding import shard_documents
 from parcelytics.llm.token_counts import characters_within, prefix_token_counts, tokens_of_prefix
-from parcelytics.llm.toxicity import score_toxicity, train
+from parcelytics.llm.toxicity import draw, score_toxicity, train
 from parcelytics.llm.url_filters import judge_urls
 
 # id and text; the names of the other columns clash with those used inside
@@ -222,12 +222,40 @@ def test_usual_wordings_of_licences(spark):
         "3-Clause BSD": "bsd",
         "Mozilla Public License 1.1": "mpl-1.1",
         "She went home with the general, and the public was granted a licence.": "",
+        "She did her thesis under MIT professors.": "",
+        "Sold under BSD brand shoes.": "",
+        "The park is in the public domain debate.": "",
+        "Released under MIT": "mit",
+        "The image is in the public domain": "public-domain",
+        "Permission to use, copy, modify, and/or distribute this tool for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "Altered source versions must be plainly marked as such, and must never be misrepresented as being the original software.": "zlib",
     }
     rows = licence_summary(table(spark, [(i, t, "s") for i, t in enumerate(wordings)])).collect()
     assert {text: r.labels for text, r in zip(wordings, sorted(rows, key=lambda r: r.doc_id))} == wordings
     assert all(set(t.needed.split()) <= set(t.text.split()) for t in LICENCES)
 
 
+def test_licences_against_every_offset(spark):
+    rng = random.Random(4)
+    template, words = "a b c a d b e", ["a", "b", "c", "d", "e"]
+    parts = template.split()
+    texts = [" ".join([*rng.choices(words, k=rng.randint(0, 12)), *(w if rng.random() < 0.9 else "x" for w in parts),
+                       *rng.choices(words, k=rng.randint(0, 12))]) for _ in range(300)]
+    # made-up templates: one whose words must all stand in a row, one that may lack some but not "e"
+    templates = (Template("whole", "a b", exact=True), Template("part", template, needed="e"))
+    wanted = set()
+    for i, text in enumerate(texts):
+        text = text.split()
+        wanted |= {(i, "whole", k) for k in range(len(text)) if text[k:k + 2] == ["a", "b"]}
+        for offset in range(-len(parts), len(text)):
+            held = [p for p in range(len(parts) - 1) if offset + p >= 0 and text[offset + p:offset + p + 2] == parts[p:p + 2]]
+            if len(held) >= 0.6 * (len(parts) - 1) and held[-1] == len(parts) - 2:
+                wanted.add((i, "part", offset + held[0]))
+    found = find_licences(table(spark, [(i, t, "s") for i, t in enumerate(texts)]), templates, drift=0, coverage=0.6)
+    assert {(r.id, r.label, r.start) for r in found.collect()} == wanted and len({label for _, label, _ in wanted}) == 2
+
+
 def test_url_rules(spark):
     urls = ["https://a.example.net/en/x", "http://EXAMPLE.net/fr", "x://notexample.net/en/", "http://org/fr/?q", "b://c.org/fr", None,
             "no host", "s://example.net", "http://a.b.example.net/en/#x", *["https://hot.example.net/en/1"] * 300]
@@ -273,6 +301,17 @@ def test_toxicity_on_held_out_texts(spark, docs):
     assert 0 < train(labelled.where("toxic = 0")).score(["any"])[0] < 0.5
 
 
+def test_no_more_rows_are_drawn_than_asked_for(spark):
+    copies = [(i, "same text", 0) for i in range(3000)] + [(i, f"text {i}", 1) for i in range(3000, 6000)] + [(1, "same text", 0)] * 2000
+    rows = spark.createDataFrame(copies, "id long, text string, label int")
+    for most in (50, 400, 1000):
+        drawn = draw(rows, most).collect()
+        assert 0.5 * most < len(drawn) <= most and len(set(drawn)) == len(drawn)
+        assert 0.2 < np.mean([r.label for r in drawn]) < 0.8  # copies are drawn in proportion
+        assert set(draw(rows.repartition(7), most).collect()) == set(drawn)
+    assert draw(rows, 10 ** 6).count() == 6000
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_no_document_is_toxic_without_labels_of_both_kinds(spark, tmp_path, labels):
     table(spark, [(1, "some text", "s"), (2, None, "s"), (5, "other text", "s")]).write.parquet(f"{tmp_path}/documents.parquet")
