@@ -116,6 +116,12 @@ def shingle_sets(docs: DataFrame, length: int, coordinates: int | None) -> DataF
         compute, f"id {kind}, text_key long, n_shingles long, set_key long, hashes array<long>")
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """A side of a join that grows with the corpus. Small as it may be when
+    compressed, it is not to be unpacked on Spark's driver for a broadcast."""
+    return df.hint("merge")
+
+
 def post(classes: DataFrame, coordinates: int, threshold: int) -> DataFrame:
     """Post classes under their rarest coordinate values: ``value``, ``set_key``.
 
@@ -124,7 +130,7 @@ def post(classes: DataFrame, coordinates: int, threshold: int) -> DataFrame:
     ``threshold`` of its values is met at least once."""
     values = classes.select("set_key", F.explode("hashes").alias("value"))
     frequent = values.groupBy("value").count().where("count > 1")
-    held = values.join(frequent, "value").groupBy("set_key").agg(
+    held = values.join(growing(frequent), "value").groupBy("set_key").agg(
         F.sort_array(F.collect_list(F.struct("count", "value"))).alias("held"))  # at most one per coordinate
     rare = F.slice("held", 1, F.size("held") - threshold + 1)
     return held.where(F.size("held") >= threshold).select("set_key", F.explode(rare["value"]).alias("value"))
@@ -221,10 +227,11 @@ def link_classes(postings: DataFrame, sets: DataFrame, signatures: DataFrame, si
     up, down = similarity.numerator, similarity.denominator
     held = sets.select("set_key", F.explode("hashes").alias("shingle"))
     common = held.groupBy("shingle").count().where("count > 1")
-    common = held.join(common, "shingle").groupBy("set_key").agg(
+    common = held.join(growing(common), "shingle").groupBy("set_key").agg(
         F.count("*").alias("common"), F.sum("count").alias("holders"))
-    common = common.join(sets.select("set_key", "n_shingles"), "set_key").where(F.col("common") * down >= F.col("n_shingles") * up)
-    postings = settled(postings.join(common, "set_key"))
+    common = common.join(growing(sets.select("set_key", "n_shingles")), "set_key").where(
+        F.col("common") * down >= F.col("n_shingles") * up)
+    postings = settled(postings.join(growing(common), "set_key"))
 
     def enough(shared: Column, a: Column, b: Column) -> Column:
         """Whether sets of sizes a and b with so many in common are similar."""
@@ -232,8 +239,9 @@ def link_classes(postings: DataFrame, sets: DataFrame, signatures: DataFrame, si
 
     typical = F.max_by("set_key", F.struct(F.col("holders") / F.col("n_shingles"), "set_key"))
     hubs = postings.groupBy("value").agg(typical.alias("hub"))
-    met = postings.join(hubs, "value").where("set_key != hub").select("hub", "set_key", "common").distinct()
-    members = met.join(sets, "set_key").join(sets.select(F.col("set_key").alias("hub"), F.col("hashes").alias("hub_set")), "hub")
+    met = postings.join(growing(hubs), "value").where("set_key != hub").select("hub", "set_key", "common").distinct()
+    hub_sets = sets.select(F.col("set_key").alias("hub"), F.col("hashes").alias("hub_set"))
+    members = met.join(growing(sets), "set_key").join(growing(hub_sets), "hub")
     members = members.withColumn("shared", F.size(F.array_intersect("hashes", "hub_set")))
     members = settled(members.select(
         "hub", "set_key", "n_shingles", "common", "shared", F.array_except("hashes", "hub_set").alias("beyond"),
@@ -241,7 +249,7 @@ def link_classes(postings: DataFrame, sets: DataFrame, signatures: DataFrame, si
     links = members.where("linked").select(F.col("hub").alias("a"), F.col("set_key").alias("b"))
 
     joined = connected_components(links).withColumnRenamed("node", "set_key")
-    members = members.join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    members = members.join(growing(joined), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
 
     # Only pairs across components are open, and one of each lies outside the
     # largest component that a hub's classes are in.
@@ -268,14 +276,14 @@ def link_classes(postings: DataFrame, sets: DataFrame, signatures: DataFrame, si
         components, that have enough in ``bound`` to be similar."""
         p, q = found.alias("p"), others.alias("q")
         size = F.col("p.n_shingles"), F.col("q.n_shingles")
-        return p.join(q, keys).where(
+        return p.join(growing(q), keys).where(
             (F.col("p.component") != F.col("q.component")) & (F.col("q.linked") | (F.col("p.set_key") < F.col("q.set_key")))
             & enough(F.col(f"p.{bound}"), *size) & enough(F.col(f"q.{bound}"), *size)).select(
             F.col("p.set_key").alias("a"), F.col("q.set_key").alias("b"))
 
     beyond = members.select("hub", "set_key", "n_shingles", "common", "component", "linked", F.explode("beyond").alias("shingle"))
     several = beyond.groupBy("hub", "shingle").agg(F.count("*").alias("n"), F.min("linked").alias("all")).where("n > 1 AND NOT all")
-    beyond = beyond.join(several.select("hub", "shingle"), ["hub", "shingle"])
+    beyond = beyond.join(growing(several.select("hub", "shingle")), ["hub", "shingle"])
     sharing = pairs(beyond.where("NOT linked"), beyond, ["hub", "shingle"], "common")
 
     within = members.drop("beyond")
@@ -284,7 +292,7 @@ def link_classes(postings: DataFrame, sets: DataFrame, signatures: DataFrame, si
     inside = pairs(inner, within, ["hub"], "shared")
 
     left, right = (sets.select(F.col("set_key").alias(k), F.col("hashes").alias(f"{k}_set")) for k in "ab")
-    compared = sharing.union(inside).distinct().join(left, "a").join(right, "b")
+    compared = sharing.union(inside).distinct().join(growing(left), "a").join(growing(right), "b")
     shared = F.size(F.array_intersect("a_set", "b_set"))
     return links.union(compared.where(enough(shared, F.size("a_set"), F.size("b_set"))).select("a", "b"))
 
@@ -323,7 +331,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signatures = classes.select("set_key", F.col("hashes").alias("signature"))
     links = link_classes(postings, sets, signatures, limit, match_threshold(limit, coordinates))
     components = connected_components(links).withColumnRenamed("node", "set_key")
-    rows = rows.drop("hashes").join(components, "set_key", "left").withColumns({
+    rows = rows.drop("hashes").join(growing(components), "set_key", "left").withColumns({
         "component": F.coalesce("component", "set_key"),
         "wordless": F.when(F.col("n_shingles") == 0, F.col("row")).otherwise(-1)})
     first = F.struct(F.col("id").isNull(), "id", "row")
