@@ -60,3 +60,18 @@ def test_reports_leave_the_saved_model_alone(spark, small, monkeypatch):
     assert latest_version(spark, modeling.model_dir(spark, small)) == saved
     modeling.save_and_reload_model(spark, small)
     assert latest_version(spark, modeling.model_dir(spark, small)) != saved
+
+
+def test_training_rows_of_a_task_stay_bounded(spark, monkeypatch):
+    names = [*M.FEATURE_NAMES, "is_late", "weight"]
+    rows = spark.range(2000).select(F.format_string("%05d", "id").alias("order_id"), *[(F.col("id") % 7).alias(c) for c in names])
+    sizes = []
+
+    class Recorder:
+        def fit(self, arranged):
+            sizes.extend(r["count"] for r in arranged.groupBy(F.spark_partition_id()).count().collect())
+
+    monkeypatch.setattr(M, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(M, "forest_pipeline", lambda **_: Recorder())
+    M.train_late_classifier(rows)
+    assert sum(sizes) == 2000 and len(sizes) >= 30 and max(sizes) <= 150
