@@ -1,13 +1,11 @@
 """A Parquet table partitioned by a month key, updated one partition at a time.
 
 Incremental jobs (upserts, streaming sinks) replace only the partitions a
-batch touches. The new contents of those partitions are first written to a
-staging folder inside the table folder (hidden from readers by its leading
-underscore), then moved in with Spark's dynamic partition overwrite, which
-replaces exactly the partitions present in the written data. A partition that is
-left without rows gets one marker row, which readers skip, so that its old rows
-go as well. The staging copy is needed because Spark will not overwrite files
-that the same plan reads.
+batch touches, with Spark's dynamic partition overwrite. It replaces exactly
+the partitions present in the written data, and only once all of that is
+written, so the new rows may come from the partitions that they replace. A
+partition that is left without rows gets one marker row, which readers skip, so
+that its old rows go as well.
 
 Recent batches touch recent months, so a merge rewrites a small slice of the
 table instead of all of it, and month filters prune partitions on read.
@@ -72,14 +70,11 @@ class MonthPartitionedTable:
         """Make ``rows`` (with ``month_key``) the whole content of the
         partitions they fall in and of those listed in ``months``; other
         partitions stay as they are."""
-        staging = f"{self.path}/_staging"
         names = self._stored_schema.fieldNames()
         rows = rows.withColumn(LIVE, F.lit(True)).select(names)
         if months is not None:
             markers = months.select(PART).distinct().select(
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema], F.lit(False).alias(LIVE), PART)
             rows = rows.unionByName(markers)
-        rows.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(self._stored_schema).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(PART).parquet(self.path))
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(PART).parquet(self.path))
