@@ -13,11 +13,11 @@ after a failure part-way through, leaves the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import delivery as D
-from ..operators.keep_one import keep_first
+from ..operators.keep_one import keep_first, nulls_last
 from ..schemas import ORDER_COLUMNS, ORDER_REVIEWS, SHOP_ORDERS
 from ..sources.partitioned import PART, MonthPartitionedTable, month_key
 
@@ -43,6 +43,17 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _brings_nothing(batch: DataFrame, stored: DataFrame, key: str, *order: Column) -> bool:
+    """Whether each row of ``batch`` equals the only stored row of its key or comes
+    after it by ``order``. Keys, hashes and the ordering fields travel, not whole rows."""
+    content = F.xxhash64(*batch.columns)
+    place = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order or [F.lit(0)])])
+    known = stored.select(key, content.alias("_known"), place.alias("_first")).groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_known").alias("_known"), F.min("_first").alias("_first"))
+    rows = batch.select(key, content.alias("_content"), place.alias("_place")).join(known.where("_n = 1"), key, "left")
+    return rows.where("_known IS NULL OR (_known != _content AND NOT _first < _place)").isEmpty()
+
+
 class OrdersTransformedStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -60,16 +71,23 @@ class OrdersTransformedStore:
         batches or in which order these come.
 
         The pool is replaced last. If a merge breaks off before that, merging
-        the batch again still finds which orders its reviews came from.
+        the batch again still finds which orders its reviews came from. A batch
+        that is merged already is only compared.
         """
-        orders = latest_versions(orders.select(ORDER_COLUMNS))
+        orders = orders.select(ORDER_COLUMNS)
         reviews = reviews.select(ORDER_REVIEWS.column_names)
-
-        # 1. the batch's review ids compete with their stored copies
-        ids = reviews.select("review_id").distinct()
-        contested = self.pool.snapshot(self.pool.stored().join(ids, "review_id", "left_semi"), "contested")
-        winners = D.dedup_review_ids(contested.drop(PART).unionByName(reviews)) \
-                   .withColumn(PART, month_key("review_creation_date"))
+        if (_brings_nothing(orders, self.table.stored(), "order_id")
+                and _brings_nothing(reviews, self.pool.stored(), "review_id",
+                                    *nulls_last("review_creation_date", "review_answer_timestamp"))):
+            return self.current()
+
+        # 1. the batch's review ids compete with their stored copies; few ids come
+        # twice, so once they are known, whole stored rows needn't be shuffled
+        known_ids = self.pool.snapshot(self.pool.stored().select("review_id").join(
+            reviews.select("review_id"), "review_id", "left_semi"), "contested_ids")
+        contested = self.pool.snapshot(self.pool.stored().join(known_ids, "review_id", "left_semi"), "contested")
+        winners = self.pool.snapshot(D.dedup_review_ids(contested.drop(PART).unionByName(reviews))
+                                     .withColumn(PART, month_key("review_creation_date")), "winners")
         pool_months = contested.select(PART).unionByName(winners.select(PART))
 
         # 2. the orders to rebuild, and the months they live in
@@ -77,15 +95,22 @@ class OrdersTransformedStore:
                    .unionByName(contested.select("order_id")).distinct())
         stored_months = self.table.snapshot(
             self.table.stored().join(touched, "order_id", "left_semi").select(PART).distinct(), "months")
-        known = self.table.in_months(stored_months).join(touched, "order_id", "left_semi").select(ORDER_COLUMNS)
-        pool_rows = self.pool.stored().join(ids, "review_id", "left_anti").unionByName(winners).drop(PART)
-        rebuilt = D.orders_transformed(latest_versions(known.unionByName(orders)), pool_rows.join(touched, "order_id", "left_semi")) \
-                   .withColumn(PART, month_key("order_purchase_timestamp"))
         months = stored_months.unionByName(orders.select(month_key("order_purchase_timestamp").alias(PART)))
+
+        # 3. stored rows and new versions meet in one shuffle; orders that the
+        # batch doesn't touch keep the review they have
+        review = F.struct(*D.REVIEW_FIELDS)
+        stored = self.table.in_months(months).select(*ORDER_COLUMNS, review.alias("_review"))
+        new = orders.withColumn("_review", F.lit(None).cast(stored.schema["_review"].dataType))
+        pool_rows = self.pool.stored().join(known_ids, "review_id", "left_anti").unionByName(winners).drop(PART)
+        found = D.first_review_per_order(pool_rows.join(touched, "order_id", "left_semi")).select("order_id", review.alias("_found"))
+        rows = (latest_versions(stored.unionByName(new)).join(touched.withColumn("_touched", F.lit(True)), "order_id", "left")
+                .join(found, "order_id", "left")
+                .withColumn("_review", F.when(F.col("_touched"), F.col("_found")).otherwise(F.col("_review"))))
         self.table.replace_partitions(
-            self.table.in_months(months).join(touched, "order_id", "left_anti").unionByName(rebuilt), months)
+            D.with_delivery_features(rows).select("*", "_review.*").withColumn(PART, month_key("order_purchase_timestamp")), months)
         self.pool.replace_partitions(
-            self.pool.in_months(pool_months).join(ids, "review_id", "left_anti").unionByName(winners), pool_months)
+            self.pool.in_months(pool_months).join(known_ids, "review_id", "left_anti").unionByName(winners), pool_months)
         return self.current()
 
     def build(self, orders: DataFrame, reviews: DataFrame) -> DataFrame:

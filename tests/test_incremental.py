@@ -1,5 +1,6 @@
 """Upsert store and streaming jobs give the batch results."""
 
+import os
 import tempfile
 
 import pytest
@@ -10,6 +11,7 @@ from parcelytics.operators import reports as R
 from parcelytics.plans.upsert import OrdersTransformedStore
 from parcelytics.schemas import TABLES
 from parcelytics.sources import read_table
+from parcelytics.sources.partitioned import MonthPartitionedTable
 from parcelytics.streaming import (late_share_by_month_stream, orders_transformed_stream, review_dedup_stream,
                                    run_to_completion)
 from parcelytics.streaming.jobs import read_result, read_reviews
@@ -53,6 +55,25 @@ def test_upsert_equals_rebuild_and_is_idempotent(spark, raw):
     assert len(stored_months) > 1
 
 
+def test_repeated_merge_writes_nothing(spark, raw):
+    orders, reviews = raw
+    store = OrdersTransformedStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    store.build(orders, reviews)
+    files = [set(t.stored().inputFiles()) for t in (store.table, store.pool)]
+    assert same(store.merge(orders, reviews), D.orders_transformed(orders, reviews))
+    assert [set(t.stored().inputFiles()) for t in (store.table, store.pool)] == files
+
+
+def test_replaced_months_are_written_once(spark):
+    path = tempfile.mkdtemp(prefix="months-", dir="/tmp") + "/table"
+    table = MonthPartitionedTable(spark, path, spark.range(1).schema)
+    table.replace_partitions(spark.range(6).withColumn("month_key", (F.col("id") % 2).cast("int")))
+    # the new rows come from the months that they replace
+    table.replace_partitions(table.stored().where("id > 1"))
+    assert sorted(r.id for r in table.read().collect()) == [2, 3, 4, 5]
+    assert {f.split("=")[0] for f in os.listdir(path) if not f.startswith(".")} <= {"month_key", "_SUCCESS"}
+
+
 def _chunks(spark, df, key, folder, parts):
     for i in parts:
         (df.where(F.pmod(F.xxhash64(F.col(key)), F.lit(4)) == i).coalesce(1)
