@@ -1,5 +1,6 @@
 """Constraint checks find each planted violation and nothing else."""
 
+import tempfile
 from decimal import Decimal
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from parcelytics.operators import quality as Q
 from parcelytics.plans.quality import _stage
 from parcelytics.schemas import TABLES
+from parcelytics.sources.scratch import ScratchTables
 
 from .helpers import frame
 
@@ -68,8 +70,9 @@ def test_type_limits(tables):
 
 
 def test_staging_reasons(spark, tables):
-    staged = _stage(TABLES["order_items"], tables["order_items"], {"shop_orders": tables["shop_orders"],
-                                                                  "products": tables["products"],
-                                                                  "sellers": tables["sellers"]})
-    got = sorted((r.order_item_id, r._reason) for r in staged.collect())
+    with ScratchTables(spark, tempfile.mkdtemp(prefix="staged-", dir="/tmp")) as scratch:
+        staged = _stage(TABLES["order_items"], tables["order_items"], {"shop_orders": tables["shop_orders"],
+                                                                      "products": tables["products"],
+                                                                      "sellers": tables["sellers"]}, scratch)
+        got = sorted((r.order_item_id, r._reason) for r in staged.collect())
     assert got == [(1, "duplicate_key"), (1, "duplicate_key"), (2, "orphan_product_id"), (3, None)]
