@@ -86,7 +86,7 @@ def held_out(id_col: str = "doc_id"):
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> Model:
     labels = table(spark, root, "labels").where(~held_out())
-    return train(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    return train(docs, labels=labels)
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:

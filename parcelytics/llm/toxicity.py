@@ -62,10 +62,9 @@ class Model:
         return 1 / (1 + np.exp(-self.intercept - np.bincount(text, self.weights[feature], len(texts))))
 
 
-def draw(rows: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` of the distinct ``rows``, those with the smallest hashes
-    of all their columns. The same rows are drawn on every run."""
-    rows = rows.withColumn("order", F.xxhash64(*rows.columns))
+def lowest(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the rows, those with the smallest hashes in the
+    column ``order``; each hash comes once."""
     total = rows.count()
     if total > most:
         # hashes are uniform, so this share of their range holds about as many rows
@@ -75,12 +74,30 @@ def draw(rows: DataFrame, most: int) -> DataFrame:
         drawn = sorted(r.order for r in rows.select("order").collect())  # about ``most`` numbers
         if len(drawn) > most:
             rows = rows.where(F.col("order") < drawn[most])
-    return rows.drop("order")
+    return rows
+
+
+def draw(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` of the distinct ``rows``, those with the smallest hashes
+    of all their columns. The same rows are drawn on every run."""
+    return lowest(rows.withColumn("order", F.xxhash64(*rows.columns)), most).drop("order")
+
+
+def draw_labelled(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """What ``draw`` finds in the join of ``texts`` (``id``, ``text``) and
+    ``labels`` (``id``, ``label`` 0 or 1). Only hashes of all texts are joined;
+    the texts of the drawn rows are then read where they are."""
+    hashes = texts.select("id", F.array(*[F.xxhash64("id", "text", F.lit(x)) for x in (0, 1)]).alias("orders"))
+    drawn = lowest(hashes.join(labels, "id").select("id", "label", F.get("orders", "label").alias("order")), most)
+    rows = texts.join(F.broadcast(drawn), "id").where(F.xxhash64("id", "text", "label") == F.col("order"))
+    return settled(rows.dropDuplicates(["order"]).select("id", "text", "label"))
 
 
 def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", length: int = 5,
-          features: int = 1024, sample_rows: int = 20_000, id_col: str = "doc_id") -> Model:
-    """Fit the classifier to rows with a text and a label 0 or 1.
+          features: int = 1024, sample_rows: int = 20_000, id_col: str = "doc_id",
+          labels: DataFrame | None = None) -> Model:
+    """Fit the classifier to rows with a text and a label 0 or 1. The labels may
+    be in a table of their own, ``labels``, by the same id.
 
     At most ``sample_rows`` rows are used, drawn by a hash; rows with the same
     text but other ids are drawn apart, and repeated rows count once.
@@ -89,9 +106,14 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     Rows without a label are left out. Without rows of both labels nothing can
     be learnt to tell texts apart, so every text gets a score next to 0.
     """
-    rows = draw(labelled.where(F.col(label_col).isin(0, 1)).select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-        F.col(label_col).cast("int").alias("label")), sample_rows)
+    texts = labelled.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                            *([] if labels else [F.col(label_col).alias("label")]))
+    known, label = F.col("label").isin(0, 1), F.col("label").cast("int")
+    if labels:
+        labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+        rows = draw_labelled(texts, labels.where(known).withColumn("label", label), sample_rows)
+    else:
+        rows = draw(texts.where(known).withColumn("label", label), sample_rows)
     toxic, clean = (rows.where(F.col("label") == x).count() for x in (1, 0))
     if not toxic or not clean:
         return Model(np.zeros(0, np.int64), length, np.zeros(1), UNTAUGHT)

@@ -23,7 +23,7 @@ from parcelytics.llm.neighbours import nearest_neighbours
 from parcelytics.llm.queries import documents, toxic_documents
 from parcelytics.llm.sharding import shard_documents
 from parcelytics.llm.token_counts import characters_within, prefix_token_counts, tokens_of_prefix
-from parcelytics.llm.toxicity import draw, score_toxicity, train
+from parcelytics.llm.toxicity import draw, draw_labelled, score_toxicity, train
 from parcelytics.llm.url_filters import judge_urls
 
 # id and text; the names of the other columns clash with those used inside
@@ -312,6 +312,15 @@ def test_no_more_rows_are_drawn_than_asked_for(spark):
     assert draw(rows, 10 ** 6).count() == 6000
 
 
+def test_labels_in_a_table_of_their_own_draw_the_same_rows(spark):
+    texts = spark.createDataFrame([(i % 900, f"text {i % 1000}") for i in range(2000)] + [(None, "no id")], "id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 1200, 3)] + [(6, 1), (9, 1), (9, 1)], "id long, label int")
+    joined = texts.join(labels, "id").select("id", "text", "label")
+    for most in (40, 300, 10 ** 6):
+        drawn = draw_labelled(texts, labels, most).collect()
+        assert len(set(drawn)) == len(drawn) and set(drawn) == set(draw(joined, most).collect())
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_no_document_is_toxic_without_labels_of_both_kinds(spark, tmp_path, labels):
     table(spark, [(1, "some text", "s"), (2, None, "s"), (5, "other text", "s")]).write.parquet(f"{tmp_path}/documents.parquet")
