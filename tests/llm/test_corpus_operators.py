@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -17,6 +18,7 @@ from parcelytics.llm.encoding import decoded, encode
 from parcelytics.llm.exact_duplicates import exact_duplicates
 from parcelytics.llm.keeping import keep_decided
 from parcelytics.llm.licenses import LICENCES, Template, find_licences, licence_summary
+from parcelytics.llm.lineage import settled
 from parcelytics.llm.mixing import mix_sources, poisson
 from parcelytics.llm.near_duplicates import near_duplicates
 from parcelytics.llm.neighbours import nearest_neighbours
@@ -321,6 +323,21 @@ def test_labels_in_a_table_of_their_own_draw_the_same_rows(spark):
         assert len(set(drawn)) == len(drawn) and set(drawn) == set(draw(joined, most).collect())
 
 
+def test_shuffle_files_go_once_later_steps_do_not_need_them(spark):
+    def files():
+        return spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+
+    rows, before = settled(spark.range(1000)), files()
+    for i in range(12):
+        rows = settled(rows.repartition(5 + i, "id"))
+    for _ in range(20):
+        if files() <= before + 60:  # those of the last steps may stay
+            return
+        time.sleep(0.5)
+        settled(spark.range(5))
+    raise AssertionError(f"{files()} files, {before} before")
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1)]])
 def test_no_document_is_toxic_without_labels_of_both_kinds(spark, tmp_path, labels):
     table(spark, [(1, "some text", "s"), (2, None, "s"), (5, "other text", "s")]).write.parquet(f"{tmp_path}/documents.parquet")
