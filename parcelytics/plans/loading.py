@@ -26,7 +26,7 @@ def load_csv_tables(spark: SparkSession, csv_root: str, target: str, layout: Csv
     for spec in LOAD_ORDER:
         df = read_csv_table(spark, f"{csv_root.rstrip('/')}/{spec.name}", spec.name, layout=layout)
         path = f"{target.rstrip('/')}/{spec.name}.parquet"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)  # ids take half the room of Spark's default
         stored = spark.read.parquet(path)
         parts.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
                            .select(F.lit(spec.name).alias("table_name"), "row_count",

@@ -133,7 +133,7 @@ def constrained_load(spark: SparkSession, root: str, target: str | None = None)
         staged = (staged.withColumnRenamed("_reason", "reason").withColumn("table_name", F.lit(spec.name))
                   .withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("loaded"))
                                           .otherwise(F.lit("quarantined"))))
-        staged.write.mode("overwrite").partitionBy("outcome").parquet(path)
+        staged.write.mode("overwrite").option("compression", "zstd").partitionBy("outcome").parquet(path)
         written = spark.read.schema(staged.schema).parquet(path)
         rows_in = F.lit(raw.count()).cast("long")
         counts = (written.agg(F.count_if(F.col("outcome") == "loaded").alias("rows_loaded"),
