@@ -25,6 +25,7 @@ from ..sources.partitioned import PART, MonthPartitionedTable, month_key
 EVENT_DATES = ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
                "order_delivered_customer_date")
 
+FEW = 20  # rows of a batch that are looked up in the store before all are
 
 # how far an order has come, for versions with the same dates
 PROGRESS = ("created", "approved", "invoiced", "processing", "shipped", "delivered", "unavailable", "canceled")
@@ -45,7 +46,16 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
 
 def _brings_nothing(batch: DataFrame, stored: DataFrame, key: str, *order: Column) -> bool:
     """Whether each row of ``batch`` equals the only stored row of its key or comes
-    after it by ``order``. Keys, hashes and the ordering fields travel, not whole rows."""
+    after it by ``order``. Keys, hashes and the ordering fields travel, not whole rows.
+
+    A few rows are looked up first: a batch with news mostly has some among them,
+    and then the stored keys needn't be shuffled."""
+    few = F.col(key).isin([r[key] for r in batch.select(key).limit(FEW).collect()])
+    return (_all_known(batch.where(few), stored.where(few), key, *order)
+            and _all_known(batch, stored, key, *order))
+
+
+def _all_known(batch: DataFrame, stored: DataFrame, key: str, *order: Column) -> bool:
     content = F.xxhash64(*batch.columns)
     place = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order or [F.lit(0)])])
     known = stored.select(key, content.alias("_known"), place.alias("_first")).groupBy(key).agg(

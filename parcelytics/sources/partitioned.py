@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 PART = "month_key"
 LIVE = "is_live"  # false for the marker row of a month without rows
+CODEC = "zstd"  # rows are mostly long ids, which Spark's default hardly shrinks, and merges write them again and again
 
 
 def month_key(ts) -> Column:
@@ -63,7 +64,7 @@ class MonthPartitionedTable:
         them back, so they outlive a later replacement of the partitions
         they were read from."""
         path = f"{self.path}/_{name}"
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.mode("overwrite").parquet(path, compression=CODEC)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace_partitions(self, rows: DataFrame, months: DataFrame | None = None) -> None:
@@ -77,4 +78,4 @@ class MonthPartitionedTable:
                 *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema], F.lit(False).alias(LIVE), PART)
             rows = rows.unionByName(markers)
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PART).parquet(self.path))
+             .partitionBy(PART).parquet(self.path, compression=CODEC))

@@ -64,6 +64,22 @@ def test_repeated_merge_writes_nothing(spark, raw):
     assert [set(t.stored().inputFiles()) for t in (store.table, store.pool)] == files
 
 
+def test_one_new_order_behind_many_known_ones(spark):
+    store = OrdersTransformedStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"))
+    rows = [{"order_id": f"o{i:03}", "order_status": "created", "order_purchase_timestamp": ts("2022-03-01 08:00:00")}
+            for i in range(60)]
+    store.build(frame(spark, "shop_orders", rows[:59]), frame(spark, "order_reviews", []))
+    store.merge(frame(spark, "shop_orders", rows), frame(spark, "order_reviews", []))
+    assert store.current().where("order_id = 'o059'").count() == 1 and store.current().count() == 60
+
+
+def test_month_tables_are_compressed_well(spark):
+    table = MonthPartitionedTable(spark, tempfile.mkdtemp(prefix="months-", dir="/tmp") + "/table", spark.range(1).schema)
+    rows = table.snapshot(spark.range(6).withColumn("month_key", F.lit(202203)), "rows")
+    table.replace_partitions(rows)
+    assert all(f.endswith(".zstd.parquet") for f in [*rows.inputFiles(), *table.stored().inputFiles()])
+
+
 def test_replaced_months_are_written_once(spark):
     path = tempfile.mkdtemp(prefix="months-", dir="/tmp") + "/table"
     table = MonthPartitionedTable(spark, path, spark.range(1).schema)
