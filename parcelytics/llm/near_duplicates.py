@@ -197,11 +197,10 @@ def link_blocks(similarity: Fraction, threshold: int):
     return link
 
 
-def link_large_groups(members: DataFrame, large: DataFrame, sets: DataFrame, signatures: DataFrame, similarity: Fraction,
-                      threshold: int) -> DataFrame:
+def link_large_groups(members: DataFrame, sets: DataFrame, signatures: DataFrame, similarity: Fraction, threshold: int) -> DataFrame:
     """Links between the classes of one hub where many are outside its ``main``
     component. Every block of those meets every block of all, in a task of its own."""
-    rows = members.select("hub", "set_key", "component").join(large, "hub").join(
+    rows = members.select("hub", "set_key", "component", "main", "blocks").join(
         sets.select("set_key", "hashes"), "set_key").join(signatures, "set_key").withColumn(
         "own", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
@@ -249,27 +248,33 @@ def link_classes(postings: DataFrame, sets: DataFrame, signatures: DataFrame, si
     links = members.where("linked").select(F.col("hub").alias("a"), F.col("set_key").alias("b"))
 
     joined = connected_components(links).withColumnRenamed("node", "set_key")
+    links = joined.select(F.col("component").alias("a"), F.col("set_key").alias("b"))  # connect the same classes
     members = members.join(growing(joined), "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
 
     # Only pairs across components are open, and one of each lies outside the
-    # largest component that a hub's classes are in.
-    by_component = members.groupBy("hub", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
-    apart = by_component.groupBy("hub").agg(
+    # largest component that a hub's classes are in. The steps are settled one
+    # by one: together they would be a plan of so many shuffles that Spark's
+    # driver runs short of memory.
+    apart = settled(members.groupBy("hub", "component").agg(
+        F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.min("n_shingles").alias("least")
+    ).groupBy("hub").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most"),
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks")).where(F.col("all") > F.col("most"))
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"), F.min("least").alias("least")).where(F.col("all") > F.col("most")))
+    if apart.isEmpty():
+        return links
+    members = settled(members.join(apart.drop("most"), "hub"))
+
     # what the joins below would make: a row for each pair and shingle beyond
     # the hub that both have, and for each pair that has enough in the hub
-    sized = members.join(apart, "hub").withColumn("outside", F.col("component") != F.col("main"))
-    least = sized.groupBy("hub").agg(F.min("n_shingles").alias("least"))
-    inner = sized.where("outside").join(least, "hub").where(enough(F.col("shared"), F.col("n_shingles"), F.col("least")))
-    held_beyond = sized.select("hub", "outside", F.explode("beyond").alias("shingle")).groupBy("hub", "shingle").agg(
+    outside = F.col("component") != F.col("main")
+    inner = members.where(outside & enough(F.col("shared"), F.col("n_shingles"), F.col("least")))
+    held_beyond = members.select("hub", outside.alias("outside"), F.explode("beyond").alias("shingle")).groupBy("hub", "shingle").agg(
         (F.count_if("outside") * F.count("*")).alias("rows"))
     costs = held_beyond.select("hub", "rows").union(inner.select("hub", "all")).groupBy("hub").agg(F.sum("rows").alias("rows"))
-    apart = settled(apart.join(costs, "hub", "left"))
-    many = F.coalesce(F.col("rows"), F.lit(0)) > MANY_PAIRS
-    large = apart.where(many).select("hub", "main", "blocks")
-    links = links.union(link_large_groups(members, large, sets, signatures, similarity, threshold))
-    members = members.join(apart.where(~many).select("hub"), "hub")
+    large = settled(costs.where(F.col("rows") > MANY_PAIRS).select("hub"))
+    if not large.isEmpty():
+        links = links.union(settled(link_large_groups(members.join(large, "hub"), sets, signatures, similarity, threshold)))
+        members = members.join(large, "hub", "left_anti")
 
     def pairs(found: DataFrame, others: DataFrame, keys: list[str], bound: str) -> DataFrame:
         """Pairs of a class apart from its hub and another one, in different
@@ -287,8 +292,7 @@ def link_classes(postings: DataFrame, sets: DataFrame, signatures: DataFrame, si
     sharing = pairs(beyond.where("NOT linked"), beyond, ["hub", "shingle"], "common")
 
     within = members.drop("beyond")
-    least = within.groupBy("hub").agg(F.min("n_shingles").alias("least"))
-    inner = within.where("NOT linked").join(least, "hub").where(enough(F.col("shared"), F.col("n_shingles"), F.col("least")))
+    inner = within.where("NOT linked").where(enough(F.col("shared"), F.col("n_shingles"), F.col("least")))
     inside = pairs(inner, within, ["hub"], "shared")
 
     left, right = (sets.select(F.col("set_key").alias(k), F.col("hashes").alias(f"{k}_set")) for k in "ab")

@@ -1,6 +1,8 @@
 """The corpus operators against brute force, on small and odd rows."""
 
+import contextlib
 import hashlib
+import io
 import os
 import random
 import re
@@ -166,6 +168,25 @@ def test_near_duplicates_among_texts_of_optional_sections(spark, monkeypatch):
     assert [r.component_id for r in got.orderBy("doc_id").collect()] == want and len(set(want)) > 20
 
 
+def test_near_duplicates_settle_before_a_plan_grows_large(spark, monkeypatch):
+    shuffles = []
+
+    def recorded(df):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            df.explain()
+        shuffles.append(plan.getvalue().count("Exchange "))
+        return settled(df)
+
+    for module in ("near_duplicates", "components"):
+        monkeypatch.setattr(f"parcelytics.llm.{module}.settled", recorded)
+    rng = random.Random(1)
+    texts = [" ".join(f"w{i if rng.random() > n % 12 / 100 else rng.random()}" for i in range(120)) for n in range(60)]
+    want = components_by_brute_force(texts, 3, 85)
+    got = near_duplicates(table(spark, [(i, t, "s") for i, t in enumerate(texts)]), shingle_words=3, similarity=0.85)
+    assert [r.component_id for r in got.orderBy("doc_id").collect()] == want and len(set(want)) > 1
+    assert max(shuffles) <= 20, shuffles
+
+
 def test_near_duplicates_without_ids(spark):
     words = [f"w{i}" for i in range(100)]
     rows = [(None, " ".join(words), "s"), (None, " ".join([*words[:-1], "other"]), "s"), (1, "another text of a few words", "s")]
